@@ -17,6 +17,7 @@ The cut points only affect balance, never the result.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,10 +34,10 @@ def _bucket_expr(value: Column, cuts: list[float]) -> Column:
 
 
 def value_ranks(df: DataFrame, value: str, buckets: int | None = None) -> DataFrame:
-    """Table of ``value, _rank, _n``: the ascending rank of each distinct value.
+    """Table of ``value, _rank, _c, _n``: the ascending rank of each distinct value.
 
-    Ties share the lowest rank; null ranks below every value. ``_n`` is the
-    total number of rows of ``df``.
+    Ties share the lowest rank; null ranks below every value. ``_c`` is the
+    number of rows holding the value and ``_n`` the total number of rows.
     """
     spark = df.sparkSession
     if buckets is None:
@@ -57,11 +58,40 @@ def value_ranks(df: DataFrame, value: str, buckets: int | None = None) -> DataFr
         Window.unboundedPreceding, -1)
     ranked = bucketed.withColumn("_less_in_bucket", F.coalesce(F.sum("_c").over(within), F.lit(0)))
     return (ranked.join(F.broadcast(offsets), "_b")
-            .select(value, (F.col("_before") + F.col("_less_in_bucket") + 1).alias("_rank"), "_n"))
+            .select(value, (F.col("_before") + F.col("_less_in_bucket") + 1).alias("_rank"), "_c", "_n"))
 
 
 def with_percent_rank(df: DataFrame, value: str, out: str, buckets: int | None = None) -> DataFrame:
     """Add ``out``: ``100 * (rank - 1) / (n - 1)`` rounded half up to 2 places, 0 when n = 1."""
     ranks = value_ranks(df, value, buckets)
     joined = df.join(ranks, df[value].eqNullSafe(ranks[value]), "inner").drop(ranks[value])
-    return joined.withColumn(out, hundredths_percent(F.col("_rank") - 1, F.col("_n") - 1)).drop("_rank", "_n")
+    return (joined.withColumn(out, hundredths_percent(F.col("_rank") - 1, F.col("_n") - 1))
+            .drop("_rank", "_c", "_n"))
+
+
+def exact_quantiles(df: DataFrame, value: str, probs: list[float], buckets: int | None = None) -> list:
+    """Exact quantiles of the non-null values of ``value``, interpolated linearly.
+
+    Quantile q sits at position q(n - 1) of the sorted values. Each distinct
+    value gets its rank range from :func:`value_ranks`, and only the (at most
+    2 per q) ranks that bound a position are picked out, so no task ever holds
+    more than its share of the distinct values. Returns one float per q, or
+    None for each q when there are no values.
+    """
+    vals = df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value))).select(value)
+    ranks = value_ranks(vals, value, buckets)
+    n = ranks.select(F.max("_n")).first()[0]
+    if not n:
+        return [None for _ in probs]
+    wanted = sorted({int(k) for q in probs for k in (math.floor(q * (n - 1)), math.ceil(q * (n - 1)))})
+    lo = F.col("_rank") - 1
+    hi = F.col("_rank") - 1 + F.col("_c")
+    picks = ranks.select(*[F.max(F.when((lo <= k) & (F.lit(k) < hi), F.col(value))).alias(f"k{k}")
+                           for k in wanted]).first()
+    at = {k: picks[f"k{k}"] for k in wanted}
+    out = []
+    for q in probs:
+        pos = q * (n - 1)
+        a, b = at[math.floor(pos)], at[math.ceil(pos)]
+        out.append(float(a + (b - a) * (pos - math.floor(pos))))
+    return out
