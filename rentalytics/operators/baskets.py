@@ -60,7 +60,7 @@ def association_rules(itemsets: DataFrame, top: int | None = TOP_RULES) -> DataF
     pos = F.sequence(F.lit(0), F.col("_k") - 1)
 
     def pick(inside: bool):
-        keep = F.filter(pos, lambda i: (F.shiftright(F.col("_mask"), i) % 2 == (1 if inside else 0)))
+        keep = F.filter(pos, lambda i: F.call_function("shiftright", F.col("_mask"), i) % 2 == (1 if inside else 0))
         return F.transform(keep, lambda i: F.element_at(F.col("itemset"), i + 1))
 
     rules = masks.select(pick(True).alias("antecedents"), pick(False).alias("consequents"), "support")

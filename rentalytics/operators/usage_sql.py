@@ -50,3 +50,18 @@ SELECT user_id, coalesce(list_sort(list(DISTINCT vehicle_id) FILTER (WHERE vehic
        len(coalesce(list(DISTINCT vehicle_id) FILTER (WHERE vehicle_id IS NOT NULL), []))::INTEGER AS basket_size
 FROM rental_transactions WHERE user_id IS NOT NULL GROUP BY user_id
 """
+
+
+def user_features_scaled(user_metrics_sql: str) -> str:
+    """Z-scores of the four spending features over complete user metrics rows."""
+    cols = ["total_rentals", "total_spent", "avg_rental_amount", "avg_rental_duration_hours"]
+    z = ",\n       ".join(
+        f"CASE WHEN stddev_pop({c}) OVER () > 0 THEN ({c} - avg({c}) OVER ()) / stddev_pop({c}) OVER () "
+        f"ELSE 0.0 END AS {c}_z" for c in cols)
+    complete = " AND ".join(f"{c} IS NOT NULL" for c in cols)
+    return f"""
+WITH m AS ({user_metrics_sql})
+SELECT user_id,
+       {z}
+FROM m WHERE {complete}
+"""

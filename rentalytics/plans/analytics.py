@@ -1,4 +1,4 @@
-"""Usage, network, approximate and basket analyses as runnable (spark, root) functions."""
+"""Usage, network, approximate, basket and model analyses as runnable (spark, root) functions."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from rentalytics.operators import approx as A
 from rentalytics.operators import baskets as B
 from rentalytics.operators import metrics as M
 from rentalytics.operators import network as N
+from rentalytics.operators import segments as S
 from rentalytics.operators import usage as U
 from rentalytics.sources import tables as T
 
@@ -56,3 +57,19 @@ def frequent_itemsets(spark: SparkSession, root: str) -> DataFrame:
 
 def association_rules(spark: SparkSession, root: str) -> DataFrame:
     return B.association_rules(frequent_itemsets(spark, root))
+
+
+def user_features_scaled(spark: SparkSession, root: str) -> DataFrame:
+    return S.scaled_features(M.user_metrics(T.rentals(spark, root), T.users(spark, root)))
+
+
+def user_segments(spark: SparkSession, root: str) -> DataFrame:
+    return S.segments(M.user_metrics(T.rentals(spark, root), T.users(spark, root)))
+
+
+def user_activity_model(spark: SparkSession, root: str) -> DataFrame:
+    return S.activity_scores(M.user_metrics(T.rentals(spark, root), T.users(spark, root)))
+
+
+def vehicle_type_model(spark: SparkSession, root: str) -> DataFrame:
+    return S.vehicle_type_accuracy(S.vehicle_type_examples(T.rentals(spark, root), T.vehicles(spark, root)))
