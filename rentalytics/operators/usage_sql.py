@@ -65,3 +65,26 @@ SELECT user_id,
        {z}
 FROM m WHERE {complete}
 """
+
+
+SEASONAL_DECOMPOSITION = f"""
+WITH w AS ({WEEKLY_REVENUE}),
+b AS (SELECT *, row_number() OVER (PARTITION BY pickup_location ORDER BY week_end) - 1 AS i,
+             count(*) OVER (PARTITION BY pickup_location) AS n,
+             min(revenue) OVER (PARTITION BY pickup_location) AS mn
+      FROM w),
+t AS (SELECT *, CASE WHEN n >= 104 AND mn > 0 AND i >= 26 AND i <= n - 27 THEN
+             (sum(revenue) OVER (PARTITION BY pickup_location ORDER BY week_end
+                                 ROWS BETWEEN 26 PRECEDING AND 26 FOLLOWING)
+              - 0.5 * (lag(revenue, 26) OVER (PARTITION BY pickup_location ORDER BY week_end)
+                       + lead(revenue, 26) OVER (PARTITION BY pickup_location ORDER BY week_end))) / 52
+             END AS trend,
+             i % 52 AS p
+      FROM b),
+r AS (SELECT pickup_location, p, avg(revenue / trend) AS raw FROM t WHERE trend IS NOT NULL GROUP BY ALL),
+s AS (SELECT pickup_location, p, raw / avg(raw) OVER (PARTITION BY pickup_location) AS seasonal FROM r)
+SELECT t.pickup_location, t.week_end, t.revenue, t.trend,
+       CASE WHEN n >= 104 AND mn > 0 THEN s.seasonal END AS seasonal,
+       t.revenue / (t.trend * s.seasonal) AS residual
+FROM t LEFT JOIN s USING (pickup_location, p)
+"""

@@ -9,6 +9,7 @@ from rentalytics.operators import baskets as B
 from rentalytics.operators import metrics as M
 from rentalytics.operators import network as N
 from rentalytics.operators import segments as S
+from rentalytics.operators import timeseries as TS
 from rentalytics.operators import usage as U
 from rentalytics.sources import tables as T
 
@@ -73,3 +74,11 @@ def user_activity_model(spark: SparkSession, root: str) -> DataFrame:
 
 def vehicle_type_model(spark: SparkSession, root: str) -> DataFrame:
     return S.vehicle_type_accuracy(S.vehicle_type_examples(T.rentals(spark, root), T.vehicles(spark, root)))
+
+
+def seasonal_decomposition(spark: SparkSession, root: str) -> DataFrame:
+    return TS.seasonal_decomposition(weekly_revenue(spark, root))
+
+
+def revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return TS.revenue_forecast(weekly_revenue(spark, root))
