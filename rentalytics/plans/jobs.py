@@ -215,9 +215,11 @@ def metrics_workflow_run(tables: dict[str, DataFrame], root: str, database: str)
     return spark.createDataFrame(rows, "table_name string, output_group string, row_count bigint, queryable boolean")
 
 
-# Raw zone: the four raw tables as header CSV, one folder per dataset.
+# Raw zone: the four raw tables as header CSV, one folder per dataset. Padding
+# is data (padded emails, names), so neither writing nor reading trims it.
 CSV_OPTIONS = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "dateFormat": "yyyy-MM-dd",
-               "escape": '"', "multiLine": "true"}
+               "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
 
 
 def raw_zone_ingest(tables: dict[str, DataFrame], root: str) -> DataFrame:
