@@ -17,6 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T_
 
 from rentalytics.operators import metrics as M
 from rentalytics.operators import reports as R
@@ -32,6 +33,10 @@ USER_TRANSACTION_TABLES = ["daily_metrics", "user_metrics", "hourly_metrics", "d
 OUTPUT_GROUPS = {**{t: VEHICLE_LOCATION_GROUP for t in VEHICLE_LOCATION_TABLES},
                  **{t: USER_TRANSACTION_GROUP for t in USER_TRANSACTION_TABLES}}
 
+# Header CSV for exported reports; values are written exactly, padding included.
+EXPORT_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true",
+                  "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 REPORTS = {
     "top_revenue_locations": (R.top_revenue_locations, "location_metrics"),
     "most_rented_vehicle_types": (R.most_rented_vehicle_types, "vehicle_type_metrics"),
@@ -181,9 +186,9 @@ def sql_export_csv(spark: SparkSession, sql: str, out_folder: str) -> DataFrame:
     is small, so it is written by a single task to give one file.
     """
     result = spark.sql(sql)
-    schema = result.schema
-    result.coalesce(1).write.mode("overwrite").option("header", "true").csv(out_folder)
-    return spark.read.schema(schema).option("header", "true").csv(out_folder)
+    schema = T_.StructType([T_.StructField(f.name, f.dataType, True) for f in result.schema.fields])
+    result.coalesce(1).write.mode("overwrite").options(**EXPORT_OPTIONS).csv(out_folder)
+    return spark.read.schema(schema).options(**EXPORT_OPTIONS).csv(out_folder)
 
 
 def report_suite_export(metrics: dict[str, DataFrame], out_root: str) -> DataFrame:
@@ -193,8 +198,8 @@ def report_suite_export(metrics: dict[str, DataFrame], out_root: str) -> DataFra
     for name, (report, source) in REPORTS.items():
         df = report(metrics[source])
         path = f"{out_root.rstrip('/')}/{name}"
-        df.coalesce(1).write.mode("overwrite").option("header", "true").csv(path)
-        rows.append((name, spark.read.option("header", "true").csv(path).count()))
+        df.coalesce(1).write.mode("overwrite").options(**EXPORT_OPTIONS).csv(path)
+        rows.append((name, spark.read.options(**EXPORT_OPTIONS).csv(path).count()))
     return spark.createDataFrame(rows, "report_name string, row_count bigint")
 
 
