@@ -207,6 +207,16 @@ def user_totals(rentals: DataFrame) -> DataFrame:
     )
 
 
+def user_rows(rentals: DataFrame, users: DataFrame) -> DataFrame:
+    """Per-user totals inner-joined to users: the rows of the user metrics table before ranking.
+
+    Features and models that need no spending percentile start here and skip
+    the global rank.
+    """
+    profile = users.select("user_id", "first_name", "last_name", "email", "is_active")
+    return user_totals(rentals).join(profile, "user_id", "inner")
+
+
 def user_metrics(rentals: DataFrame, users: DataFrame, rank_buckets: int | None = None) -> DataFrame:
     """Per known user with rentals, with spending percentile and tier.
 
@@ -214,9 +224,7 @@ def user_metrics(rentals: DataFrame, users: DataFrame, rank_buckets: int | None
     rows gives one row per users row), then ranked by ``total_spent`` over all
     output rows with a distributed rank; null spend ranks lowest.
     """
-    profile = users.select("user_id", "first_name", "last_name", "email", "is_active")
-    joined = user_totals(rentals).join(profile, "user_id", "inner")
-    ranked = with_percent_rank(joined, "total_spent", "spending_percentile", rank_buckets)
+    ranked = with_percent_rank(user_rows(rentals, users), "total_spent", "spending_percentile", rank_buckets)
     return ranked.select(
         "user_id", "total_rentals", "total_spent", "avg_rental_amount", "max_rental_amount",
         "min_rental_amount", "avg_rental_duration_hours", "total_rental_hours",

@@ -39,9 +39,7 @@ def daily_unique_users_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spending_percentile_approx(spark: SparkSession, root: str) -> DataFrame:
-    totals = M.user_totals(T.rentals(spark, root))
-    rows = totals.join(T.users(spark, root).select("user_id"), "user_id", "inner")
-    return A.spending_percentiles(rows)
+    return A.spending_percentiles(M.user_rows(T.rentals(spark, root), T.users(spark, root)))
 
 
 def amount_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
@@ -61,15 +59,15 @@ def association_rules(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_features_scaled(spark: SparkSession, root: str) -> DataFrame:
-    return S.scaled_features(M.user_metrics(T.rentals(spark, root), T.users(spark, root)))
+    return S.scaled_features(M.user_rows(T.rentals(spark, root), T.users(spark, root)))
 
 
 def user_segments(spark: SparkSession, root: str) -> DataFrame:
-    return S.segments(M.user_metrics(T.rentals(spark, root), T.users(spark, root)))
+    return S.segments(M.user_rows(T.rentals(spark, root), T.users(spark, root)))
 
 
 def user_activity_model(spark: SparkSession, root: str) -> DataFrame:
-    return S.activity_scores(M.user_metrics(T.rentals(spark, root), T.users(spark, root)))
+    return S.activity_scores(M.user_rows(T.rentals(spark, root), T.users(spark, root)))
 
 
 def vehicle_type_model(spark: SparkSession, root: str) -> DataFrame:
