@@ -9,11 +9,15 @@ from the itemsets with joins, allowing consequents of any size.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MIN_SUPPORT = 0.01
+# Largest itemset count the miner will materialise; beyond it the job stops with an error.
+MAX_ITEMSETS = 1e9
 TOP_RULES = 10
 
 
@@ -28,16 +32,44 @@ def user_vehicle_baskets(rentals: DataFrame) -> DataFrame:
             .withColumn("basket_size", F.size("vehicles").cast("int")))
 
 
-def frequent_itemsets(baskets: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
+def itemset_count_bound(baskets: DataFrame, min_count: int) -> float:
+    """An upper bound on the number of itemsets held by at least ``min_count`` baskets.
+
+    Every such itemset consists of frequent single items and lies inside at
+    least ``min_count`` baskets, so counting, per basket, the subsets of its
+    frequent items and dividing by ``min_count`` bounds the total. It is one
+    aggregation over (basket, item) rows; the sum is taken in doubles, so a
+    huge bound shows as infinity rather than overflowing.
+    """
+    items = baskets.select("user_id", F.explode("vehicles").alias("item"))
+    frequent = items.groupBy("item").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") >= min_count)
+    per_basket = (items.join(frequent.select("item"), "item", "left_semi")
+                  .groupBy("user_id").agg(F.count(F.lit(1)).alias("_k")))
+    total = per_basket.agg(F.sum(F.pow(F.lit(2.0), F.col("_k")))).first()[0]
+    return (total or 0.0) / max(min_count, 1)
+
+
+def frequent_itemsets(baskets: DataFrame, min_support: float = MIN_SUPPORT,
+                      max_result: float = MAX_ITEMSETS) -> DataFrame:
     """``itemset, user_count, support``: every vehicle set held by at least ``min_support`` of baskets.
 
     FP-growth runs with a slightly lower threshold and the exact rule
     ``user_count >= min_support * U`` is applied after, so the floating-point
     rounding of ``min_support * U`` can never drop a qualifying set.
+
+    When :func:`itemset_count_bound` cannot rule out more than ``max_result``
+    itemsets, the job stops with an error instead of exhausting executor
+    memory: the complete answer would be too large to store, and a partial
+    one would be wrong.
     """
     total = baskets.count()
     if total == 0:
         return baskets.sparkSession.createDataFrame([], "itemset array<string>, user_count bigint, support double")
+    min_count = max(1, math.ceil(min_support * total - 1e-9))
+    bound = itemset_count_bound(baskets, min_count)
+    if bound > max_result:
+        raise ValueError(f"frequent itemsets at support {min_support} over {total} baskets may number up to "
+                         f"{bound:.3g}; raise min_support")
     model = FPGrowth(itemsCol="vehicles", minSupport=max(min_support - 1e-9, 0.0)).fit(
         baskets.where(F.col("basket_size") > 0).select("vehicles"))
     found = model.freqItemsets

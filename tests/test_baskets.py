@@ -72,3 +72,17 @@ def test_association_rules_match_enumeration(spark):
         assert abs(g[4] - w[4]) < 1e-12 and abs(g[3] - w[3]) < 1e-12
     top = B.association_rules(B.frequent_itemsets(_baskets(spark, BASKETS), 0.25)).collect()
     assert [(r[0], r[1]) for r in top] == [(w[0], w[1]) for w in rules[:10]]
+
+
+def test_itemset_bound_holds_and_guards(spark):
+    baskets = _baskets(spark, BASKETS)
+    want, _ = _brute_itemsets([b for _, b in BASKETS], 0.25)
+    assert B.itemset_count_bound(baskets, 2) >= len(want)
+    # Made-up heavy renters: three identical 40-vehicle baskets give 2^40 frequent sets.
+    heavy = [(f"h{i}", [f"v{j:02d}" for j in range(40)]) for i in range(3)]
+    try:
+        B.frequent_itemsets(_baskets(spark, heavy), 0.5)
+    except ValueError as exc:
+        assert "raise min_support" in str(exc)
+    else:
+        raise AssertionError("expected the itemset guard to stop the job")
