@@ -86,34 +86,46 @@ def _key_weights(dim: DataFrame, key: str, alias: str) -> DataFrame:
     return dim.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(alias)).agg(F.count(F.lit(1)).alias("_w"))
 
 
+# Metric tables checked by reconciliation: (table, count column, revenue column, rentals key,
+# dimension, dimension key); tables without a key weight every rental 1.
+RECONCILED = [
+    ("location_metrics", "total_pickups", "pickup_revenue", "pickup_location", "locations", "location_id"),
+    ("vehicle_type_metrics", "total_rentals", "total_revenue", "vehicle_id", "vehicles", "vehicle_id"),
+    ("brand_metrics", "total_rentals", "total_revenue", "vehicle_id", "vehicles", "vehicle_id"),
+    ("daily_metrics", "total_transactions", "total_revenue", None, None, None),
+    ("user_metrics", "total_rentals", "total_spent", "user_id", "users", "user_id"),
+    ("hourly_metrics", "total_transactions", "total_revenue", None, None, None),
+    ("day_of_week_metrics", "total_transactions", "total_revenue", None, None, None),
+]
+
+
 def metric_reconciliation(rentals: DataFrame, tables: dict[str, DataFrame],
                           metrics: dict[str, DataFrame]) -> DataFrame:
     """Per metric table: expected and actual transaction count and revenue, and whether they agree.
 
     Expected values weight each rental by the number of dimension rows its
     key matches (the inner joins of the metric tables multiply or drop it);
-    the time tables weight every rental 1.
+    the time tables weight every rental 1. All expected partials come from one
+    pass over the rentals with grouping sets (per pickup location, per
+    vehicle, per user and overall), so the fact table is read once. In
+    production ``metrics`` are the published datasets read back.
     """
+    keys = ["pickup_location", "vehicle_id", "user_id"]
+    everything = (1 << len(keys)) - 1
+    sets = rentals.groupingSets([[k] for k in keys] + [[]], *keys).agg(
+        F.grouping_id().alias("_g"), F.count("rental_id").alias("_n"), sum_units("total_amount").alias("_u"))
+    code = {k: everything - (1 << (len(keys) - 1 - i)) for i, k in enumerate(keys)}
+
     def expected(column: str | None, dim: str | None, key: str | None) -> DataFrame:
         if column is None:
-            return rentals.agg(F.count("rental_id").alias("e_n"), sum_units("total_amount").alias("e_u"))
-        part = rentals.groupBy(F.col(column).alias("_k")).agg(
-            F.count("rental_id").alias("_n"), sum_units("total_amount").alias("_u"))
+            return sets.where(F.col("_g") == everything).select(F.col("_n").alias("e_n"), F.col("_u").alias("e_u"))
+        part = sets.where(F.col("_g") == code[column]).select(F.col(column).alias("_k"), "_n", "_u")
         w = _key_weights(tables[dim], key, "_k")
         return part.join(w, "_k").agg(F.sum(F.col("_n") * F.col("_w")).alias("e_n"),
                                       F.sum(F.col("_u") * F.col("_w")).alias("e_u"))
 
-    plan = [
-        ("location_metrics", "total_pickups", "pickup_revenue", "pickup_location", "locations", "location_id"),
-        ("vehicle_type_metrics", "total_rentals", "total_revenue", "vehicle_id", "vehicles", "vehicle_id"),
-        ("brand_metrics", "total_rentals", "total_revenue", "vehicle_id", "vehicles", "vehicle_id"),
-        ("daily_metrics", "total_transactions", "total_revenue", None, None, None),
-        ("user_metrics", "total_rentals", "total_spent", "user_id", "users", "user_id"),
-        ("hourly_metrics", "total_transactions", "total_revenue", None, None, None),
-        ("day_of_week_metrics", "total_transactions", "total_revenue", None, None, None),
-    ]
     frames = []
-    for name, n_col, rev_col, column, dim, key in plan:
+    for name, n_col, rev_col, column, dim, key in RECONCILED:
         exp = expected(column, dim, key).select(
             "e_n", F.col("e_u").cast("decimal(38,0)").alias("e_u"),
             F.lit(None).cast("bigint").alias("a_n"), F.lit(None).cast("double").alias("a_r"))
