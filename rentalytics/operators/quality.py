@@ -224,3 +224,15 @@ def merge_vehicle_snapshot(snapshot: DataFrame, records: DataFrame) -> DataFrame
     cols = VEHICLE_COLUMNS + ["last_update_time"]
     fresh = records.withColumn("last_update_time", strict_day_first_time(F.col("last_update_timestamp")))
     return vehicle_latest_snapshot(snapshot.select(*cols).unionByName(fresh.select(*cols)))
+
+
+def reject_summary(labelled: DataFrame) -> DataFrame:
+    """``reject_reason, row_count, share``: rows per reject reason of :func:`clean_rentals`, clean rows as null.
+
+    ``share`` is the fraction of all rows. One aggregation; the total comes
+    from a one-row aggregate joined on a constant key.
+    """
+    per = labelled.groupBy("reject_reason").agg(F.count(F.lit(1)).alias("row_count"))
+    total = per.agg(F.sum("row_count").alias("_t")).withColumn("_k", F.lit(1))
+    return (per.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
+            .select("reject_reason", "row_count", (F.col("row_count") / F.col("_t")).alias("share")))

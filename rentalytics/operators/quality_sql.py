@@ -111,3 +111,9 @@ METRIC_RECONCILIATION = "\nUNION ALL\n".join(
 FROM ({_expected(col, dim, key)}) e,
      (SELECT sum({n_col}) AS a_n, sum({rev_col}) AS a_r FROM ({sql}) m) a"""
     for name, sql, n_col, rev_col, col, dim, key in _RECONCILED)
+
+REJECT_SUMMARY = f"""
+WITH c AS ({CLEAN_RENTALS})
+SELECT reject_reason, count(*)::BIGINT AS row_count, count(*) / sum(count(*)) OVER () AS share
+FROM c GROUP BY reject_reason
+"""
