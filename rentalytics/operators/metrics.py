@@ -49,27 +49,47 @@ def _amount_partials(prefix: str = "") -> list:
 def location_metrics(rentals: DataFrame, locations: DataFrame) -> DataFrame:
     """Per location: pickups, dropoffs, revenue per side, pickup amount statistics, vehicles.
 
-    The pickup and dropoff sides are aggregated separately and matched with a
-    full outer join; combined totals are null when a side is missing. The
-    amount statistics cover pickups only. ``total_unique_vehicles`` adds the
-    two distinct counts, so a vehicle seen at both sides counts twice.
+    The pickup and dropoff sides are aggregated separately and matched as a
+    full outer join would match them: combined totals are null when a side is
+    missing. The amount statistics cover pickups only. ``total_unique_vehicles``
+    adds the two distinct counts, so a vehicle seen at both sides counts twice.
+
+    Both sides come from one scan of the rentals: each rental is stacked into a
+    pickup row and a dropoff row, aggregated per (side, location) with partial
+    aggregation before the shuffle, and the two side rows of a location are
+    folded into one row in an aggregation over at most two rows per location.
     """
-    pick = (rentals.where(F.col("pickup_location").isNotNull())
-            .groupBy(F.col("pickup_location").alias("location_id"))
-            .agg(F.count("rental_id").alias("total_pickups"),
-                 sum_units("total_amount").alias("_pick_units"),
-                 F.count("total_amount").alias("_pick_n"),
-                 F.max("total_amount").alias("max_transaction_amount"),
-                 F.min("total_amount").alias("min_transaction_amount"),
-                 F.count_distinct("vehicle_id").alias("unique_vehicles_picked_up")))
-    drop = (rentals.where(F.col("dropoff_location").isNotNull())
-            .groupBy(F.col("dropoff_location").alias("location_id"))
-            .agg(F.count("rental_id").alias("total_dropoffs"),
-                 sum_units("total_amount").alias("_drop_units"),
-                 F.count_distinct("vehicle_id").alias("unique_vehicles_dropped_off")))
-    sides = pick.join(drop, "location_id", "full")
+    sides = (rentals
+             .select(F.explode(F.array(
+                         F.struct(F.lit("P").alias("side"), F.col("pickup_location").alias("location_id")),
+                         F.struct(F.lit("D").alias("side"), F.col("dropoff_location").alias("location_id")))
+                     ).alias("_s"),
+                     "rental_id", "total_amount", "vehicle_id")
+             .select("_s.side", "_s.location_id", "rental_id", "total_amount", "vehicle_id")
+             .where(F.col("location_id").isNotNull())
+             .groupBy("side", "location_id")
+             .agg(F.count("rental_id").alias("_n"),
+                  sum_units("total_amount").alias("_units"),
+                  F.count("total_amount").alias("_amt_n"),
+                  F.max("total_amount").alias("_max"),
+                  F.min("total_amount").alias("_min"),
+                  F.count_distinct("vehicle_id").alias("_vehicles")))
+
+    def side(name: str, column: str):
+        return F.max(F.when(F.col("side") == name, F.col(column)))
+
+    per_location = sides.groupBy("location_id").agg(
+        side("P", "_n").alias("total_pickups"),
+        side("P", "_units").alias("_pick_units"),
+        side("P", "_amt_n").alias("_pick_n"),
+        side("P", "_max").alias("max_transaction_amount"),
+        side("P", "_min").alias("min_transaction_amount"),
+        side("P", "_vehicles").alias("unique_vehicles_picked_up"),
+        side("D", "_n").alias("total_dropoffs"),
+        side("D", "_units").alias("_drop_units"),
+        side("D", "_vehicles").alias("unique_vehicles_dropped_off"))
     loc = locations.select("location_id", "location_name", "city", "state")
-    joined = sides.join(loc, "location_id", "inner")
+    joined = per_location.join(loc, "location_id", "inner")
     pickup_revenue = units_to_double(F.col("_pick_units"))
     dropoff_revenue = units_to_double(F.col("_drop_units"))
     return joined.select(
