@@ -13,11 +13,14 @@ import math
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 MIN_SUPPORT = 0.01
 # Largest itemset count the miner will materialise; beyond it the job stops with an error.
-MAX_ITEMSETS = 1e9
+# 1e8 itemsets of a few dozen vehicle ids are tens of GB of rows, and every itemset of k
+# items yields 2**k - 2 candidate rules, so larger results are not worth storing.
+MAX_ITEMSETS = 1e8
 TOP_RULES = 10
 
 
@@ -35,18 +38,35 @@ def user_vehicle_baskets(rentals: DataFrame) -> DataFrame:
 def itemset_count_bound(baskets: DataFrame, min_count: int) -> float:
     """An upper bound on the number of itemsets held by at least ``min_count`` baskets.
 
-    Every such itemset consists of frequent single items and lies inside at
-    least ``min_count`` baskets, so counting, per basket, the subsets of its
-    frequent items and dividing by ``min_count`` bounds the total. It is one
-    aggregation over (basket, item) rows; the sum is taken in doubles, so a
-    huge bound shows as infinity rather than overflowing.
+    Count each such itemset once, at its smallest item ``x``. Every basket
+    holding the itemset holds ``x``; order the baskets holding ``x`` by how
+    many frequent items above ``x`` they have, most first. At least
+    ``min_count`` of them hold the itemset, so the last of those sits at rank
+    ``min_count`` or later, and the itemset is ``x`` plus a subset of that
+    basket's frequent items above ``x``. Summing ``2 ** above`` over the
+    baskets of each item from rank ``min_count`` on therefore bounds the
+    total, while the few heavy baskets that make a naive bound explode are
+    skipped.
+
+    The work is one pass over (basket, frequent item) rows and an aggregation
+    to (item, items above) counts, so the running rank per item runs over at
+    most one row per basket size, never over one row per basket. The sum is
+    taken in doubles, so a huge bound shows as infinity rather than overflowing.
     """
     items = baskets.select("user_id", F.explode("vehicles").alias("item"))
     frequent = items.groupBy("item").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") >= min_count)
-    per_basket = (items.join(frequent.select("item"), "item", "left_semi")
-                  .groupBy("user_id").agg(F.count(F.lit(1)).alias("_k")))
-    total = per_basket.agg(F.sum(F.pow(F.lit(2.0), F.col("_k")))).first()[0]
-    return (total or 0.0) / max(min_count, 1)
+    kept = (items.join(frequent.select("item"), "item", "left_semi")
+            .groupBy("user_id").agg(F.array_sort(F.collect_list("item")).alias("_items")))
+    above = (kept.select(F.size("_items").alias("_k"), F.posexplode("_items").alias("_pos", "item"))
+             .select("item", (F.col("_k") - 1 - F.col("_pos")).alias("_above"))
+             .groupBy("item", "_above").agg(F.count(F.lit(1)).alias("_n")))
+    by_size = Window.partitionBy("item").orderBy(F.col("_above").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_n").over(by_size), F.lit(0))
+    # baskets of this group at rank min_count or later
+    counted = F.greatest(F.lit(0), F.least(F.col("_n"), before + F.col("_n") - F.lit(min_count - 1)))
+    total = above.select((counted * F.pow(F.lit(2.0), F.col("_above"))).alias("_b")).agg(F.sum("_b")).first()[0]
+    return float(total or 0.0)
 
 
 def frequent_itemsets(baskets: DataFrame, min_support: float = MIN_SUPPORT,

@@ -86,3 +86,26 @@ def test_itemset_bound_holds_and_guards(spark):
         assert "raise min_support" in str(exc)
     else:
         raise AssertionError("expected the itemset guard to stop the job")
+
+
+def test_itemset_bound_covers_random_baskets(spark):
+    import random
+    rng = random.Random(7)
+    pool = [f"v{j}" for j in range(9)]
+    # Made-up baskets of random sizes over nine vehicles, including empty ones.
+    rows = [(f"u{i}", sorted(rng.sample(pool, rng.randint(0, 7)))) for i in range(14)]
+    baskets = _baskets(spark, rows)
+    for min_count in (1, 2, 3, 5, 8):
+        want, u = _brute_itemsets([b for _, b in rows], min_count / len(rows))
+        assert B.itemset_count_bound(baskets, min_count) >= len(want)
+
+
+def test_itemset_bound_skips_lone_heavy_baskets(spark):
+    # Made-up population: one renter with 60 vehicles, the rest small baskets
+    # sharing two vehicles; no large set is held by two renters.
+    heavy = [("h", [f"v{j:02d}" for j in range(60)])]
+    small = [(f"u{i}", ["v00", "v01", f"w{i}"]) for i in range(20)]
+    baskets = _baskets(spark, heavy + small)
+    assert B.itemset_count_bound(baskets, 2) < 1e3
+    got = {tuple(r["itemset"]) for r in B.frequent_itemsets(baskets, 2 / 21).collect()}
+    assert got == {("v00",), ("v01",), ("v00", "v01")}
