@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentalytics.llm import exact, fingerprints, html, mixing, packing, secrets, simhash, tokens, toxicity
+from rentalytics.llm import exact, fingerprints, html, mixing, packing, secrets, simhash, suffixes, tokens, toxicity
 from rentalytics.operators.lineage import checkpoint_dir
 
 
@@ -79,3 +79,8 @@ def fingerprint_edits(spark: SparkSession, root: str) -> DataFrame:
 def page_text(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every page."""
     return html.extract_text(spark.read.parquet(f"{root}/pages.parquet"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of at least 50 words that documents share with others."""
+    return suffixes.repeated_passages(_documents(spark, root), passage=50)
