@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 from rentalytics.operators.metrics import spending_category
 
-# Days whose sketch estimate is below this are counted exactly.
-EXACT_BELOW = 64
-
 # Quantile levels reported for rental amounts.
 AMOUNT_LEVELS = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
@@ -28,23 +25,13 @@ AMOUNT_LEVELS = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 def daily_unique_users(rentals: DataFrame, lg_k: int = 14) -> DataFrame:
     """Per start date: exact transaction count and an estimate of distinct renters.
 
-    With ``lg_k`` 14 the sketch's relative standard error is about 0.8%, so a
-    5% bound holds with a wide margin. Estimates under ``EXACT_BELOW`` are
-    replaced by an exact distinct count over the (date, user) pairs of those
-    days only.
+    A theta sketch counts exactly until it holds ``2 ** lg_k`` users; beyond, with
+    ``lg_k`` 14, its relative standard error is about 0.8%, so a 5% bound holds
+    with a wide margin.
     """
-    dated = rentals.where(F.col("rental_start_time").isNotNull()).select(
-        F.to_date("rental_start_time").alias("rental_date"), "rental_id", "user_id")
-    sketched = dated.groupBy("rental_date").agg(
-        F.count("rental_id").alias("total_transactions"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("_est"))
-    small_days = sketched.where(F.col("_est") < EXACT_BELOW).select("rental_date")
-    exact = (dated.where(F.col("user_id").isNotNull()).join(small_days, "rental_date", "left_semi")
-             .groupBy("rental_date").agg(F.count_distinct("user_id").cast("double").alias("_exact")))
-    return (sketched.join(exact, "rental_date", "left")
-            .select("rental_date", "total_transactions",
-                    F.when(F.col("_est") < EXACT_BELOW, F.coalesce(F.col("_exact"), F.lit(0.0)))
-                    .otherwise(F.col("_est")).alias("unique_users_estimate")))
+    return (rentals.where(F.col("rental_start_time").isNotNull()).groupBy(F.to_date("rental_start_time").alias("rental_date"))
+            .agg(F.count("rental_id").alias("total_transactions"),
+                 F.theta_sketch_estimate(F.theta_sketch_agg("user_id", lg_k)).cast("double").alias("unique_users_estimate")))
 
 
 def amount_quantiles(rentals: DataFrame, levels: list[float] = AMOUNT_LEVELS,

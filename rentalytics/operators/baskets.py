@@ -9,18 +9,14 @@ from the itemsets with joins, allowing consequents of any size.
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rentalytics.operators.lineage import cut
+
 MIN_SUPPORT = 0.01
-# Largest itemset count the miner will materialise; beyond it the job stops with an error.
-# 1e8 itemsets of a few dozen vehicle ids are tens of GB of rows, and every itemset of k
-# items yields 2**k - 2 candidate rules, so larger results are not worth storing.
-MAX_ITEMSETS = 1e8
 TOP_RULES = 10
 
 
@@ -35,80 +31,45 @@ def user_vehicle_baskets(rentals: DataFrame) -> DataFrame:
             .withColumn("basket_size", F.size("vehicles").cast("int")))
 
 
-def itemset_count_bound(baskets: DataFrame, min_count: int) -> float:
-    """An upper bound on the number of itemsets held by at least ``min_count`` baskets.
-
-    Count each such itemset once, at its smallest item ``x``. Every basket
-    holding the itemset holds ``x``; order the baskets holding ``x`` by how
-    many frequent items above ``x`` they have, most first. At least
-    ``min_count`` of them hold the itemset, so the last of those sits at rank
-    ``min_count`` or later, and the itemset is ``x`` plus a subset of that
-    basket's frequent items above ``x``. Summing ``2 ** above`` over the
-    baskets of each item from rank ``min_count`` on therefore bounds the
-    total, while the few heavy baskets that make a naive bound explode are
-    skipped.
-
-    The work is one pass over (basket, frequent item) rows and an aggregation
-    to (item, items above) counts, so the running rank per item runs over at
-    most one row per basket size, never over one row per basket. The sum is
-    taken in doubles, so a huge bound shows as infinity rather than overflowing.
-    """
-    items = baskets.select("user_id", F.explode("vehicles").alias("item"))
-    frequent = items.groupBy("item").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") >= min_count)
-    kept = (items.join(frequent.select("item"), "item", "left_semi")
-            .groupBy("user_id").agg(F.array_sort(F.collect_list("item")).alias("_items")))
-    above = (kept.select(F.size("_items").alias("_k"), F.posexplode("_items").alias("_pos", "item"))
-             .select("item", (F.col("_k") - 1 - F.col("_pos")).alias("_above"))
-             .groupBy("item", "_above").agg(F.count(F.lit(1)).alias("_n")))
-    by_size = Window.partitionBy("item").orderBy(F.col("_above").desc()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum("_n").over(by_size), F.lit(0))
-    # baskets of this group at rank min_count or later
-    counted = F.greatest(F.lit(0), F.least(F.col("_n"), before + F.col("_n") - F.lit(min_count - 1)))
-    total = above.select((counted * F.pow(F.lit(2.0), F.col("_above"))).alias("_b")).agg(F.sum("_b")).first()[0]
-    return float(total or 0.0)
-
-
-def frequent_itemsets(baskets: DataFrame, min_support: float = MIN_SUPPORT,
-                      max_result: float = MAX_ITEMSETS) -> DataFrame:
+def frequent_itemsets(baskets: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
     """``itemset, user_count, support``: every vehicle set held by at least ``min_support`` of baskets.
 
-    FP-growth runs with a slightly lower threshold and the exact rule
-    ``user_count >= min_support * U`` is applied after, so the floating-point
-    rounding of ``min_support * U`` can never drop a qualifying set.
-
-    When :func:`itemset_count_bound` cannot rule out more than ``max_result``
-    itemsets, the job stops with an error instead of exhausting executor
-    memory: the complete answer would be too large to store, and a partial
-    one would be wrong.
+    Sets grow by one vehicle at a time, among the users who hold them: a set
+    qualifies only if the set without its last vehicle does, and the last two
+    vehicles form a qualifying pair. The rows of a level are the (set, user)
+    pairs that qualify, so vehicles that few users share cost nothing.
     """
     total = baskets.count()
-    if total == 0:
-        return baskets.sparkSession.createDataFrame([], "itemset array<string>, user_count bigint, support double")
-    min_count = max(1, math.ceil(min_support * total - 1e-9))
-    bound = itemset_count_bound(baskets, min_count)
-    if bound > max_result:
-        raise ValueError(f"frequent itemsets at support {min_support} over {total} baskets may number up to "
-                         f"{bound:.3g}; raise min_support")
-    model = FPGrowth(itemsCol="vehicles", minSupport=max(min_support - 1e-9, 0.0)).fit(
-        baskets.where(F.col("basket_size") > 0).select("vehicles"))
-    found = model.freqItemsets
-    return (found.where(F.col("freq") >= F.lit(min_support) * F.lit(total) - F.lit(1e-9))
-            .select(F.array_sort("items").alias("itemset"), F.col("freq").cast("bigint").alias("user_count"),
-                    (F.col("freq") / F.lit(total)).alias("support")))
-
-
-def association_rules(itemsets: DataFrame, top: int | None = TOP_RULES) -> DataFrame:
-    """Rules A -> I - A for every frequent itemset I of 2+ items and non-empty proper subset A.
+    least = min_support * total - 1e-9  # rounding of the product must not drop a set
+    items = baskets.select("user_id", F.explode("vehicles").alias("item"))
+    common = items.groupBy("item").count().where(F.col("count") >= least)
+    held = cut(items.join(common, "item", "left_semi"))
+    holders = held.select("user_id", F.array("item").alias("itemset"), F.col("item").alias("last"))
+    found, pairs = [], None
+    while True:
+        counts = cut(holders.groupBy("itemset").agg(F.count("*").alias("user_count")).where(F.col("user_count") >= least))
+        if found and counts.isEmpty():
+            break
+        found.append(counts)
+        if len(found) == 2:
+            pairs = counts.select(F.col("itemset")[0].alias("last"), F.col("itemset")[1].alias("item"))
+        kept = cut(holders.join(counts, "itemset", "left_semi"))
+        grown = kept.join(held, "user_id").where(F.col("item") > F.col("last"))
+        if pairs is not None:
+            grown = grown.join(pairs, ["last", "item"], "left_semi")
+        holders = grown.select("user_id", F.concat("itemset", F.array("item")).alias("itemset"), F.col("item").alias("last"))
+    return reduce(DataFrame.union, found).withColumn("support", F.col("user_count") / F.lit(total))
+
+
+def _rules(multi: DataFrame, itemsets: DataFrame) -> DataFrame:
+    """All rules with lift >= 1 whose union is an itemset of ``multi``.
 
     Subsets are enumerated as bit masks of the sorted itemset, then the
     antecedent's and consequent's supports are joined in by their arrays
-    (both are frequent, since every subset of a frequent set is). Rules with
-    lift >= 1 are kept; with ``top`` set, only the strongest by lift, ties by
-    antecedents then consequents ascending.
+    (both are frequent, since every subset of a frequent set is).
     """
-    multi = itemsets.where(F.size("itemset") >= 2).withColumn("_k", F.size("itemset"))
-    masks = multi.withColumn("_mask", F.explode(F.sequence(F.lit(1), F.pow(F.lit(2), F.col("_k")).cast("int") - 2)))
+    masks = multi.withColumn("_k", F.size("itemset")).withColumn(
+        "_mask", F.explode(F.sequence(F.lit(1), F.pow(F.lit(2), F.col("_k")).cast("int") - 2)))
     pos = F.sequence(F.lit(0), F.col("_k") - 1)
 
     def pick(inside: bool):
@@ -121,10 +82,25 @@ def association_rules(itemsets: DataFrame, top: int | None = TOP_RULES) -> DataF
                          "antecedents")
               .join(sup.select(F.col("itemset").alias("consequents"), F.col("support").alias("_sc")),
                     "consequents"))
-    scored = joined.select("antecedents", "consequents", "support",
-                           (F.col("support") / F.col("_sa")).alias("confidence"),
-                           (F.col("support") / F.col("_sa") / F.col("_sc")).alias("lift"))
-    kept = scored.where(F.col("lift") >= 1)
+    return joined.select("antecedents", "consequents", "support",
+                         (F.col("support") / F.col("_sa")).alias("confidence"),
+                         (F.col("support") / F.col("_sa") / F.col("_sc")).alias("lift")).where(F.col("lift") >= 1)
+
+
+def association_rules(itemsets: DataFrame, top: int | None = TOP_RULES) -> DataFrame:
+    """Rules A -> I - A for every frequent itemset I of 2+ items and non-empty proper subset A.
+
+    With ``top`` set, only the strongest by lift, ties by antecedents then
+    consequents ascending. No rule's lift exceeds 1 / support of its itemset, so
+    once ``top`` rules of two items are known, itemsets that cannot reach the
+    weakest of them are not split into subsets.
+    """
+    multi = itemsets.where(F.size("itemset") >= 2)
     if top is None:
-        return kept
-    return kept.orderBy(F.col("lift").desc(), "antecedents", "consequents").limit(top)
+        return _rules(multi, itemsets)
+    itemsets = cut(itemsets)
+    multi = itemsets.where(F.size("itemset") >= 2)
+    pairs = _rules(multi.where(F.size("itemset") == 2), itemsets).orderBy(F.col("lift").desc()).select("lift").take(top)
+    if len(pairs) == top:
+        multi = multi.where(1 / F.col("support") >= F.lit(pairs[-1]["lift"] * (1 - 1e-9)))
+    return _rules(multi, itemsets).orderBy(F.col("lift").desc(), "antecedents", "consequents").limit(top)

@@ -79,6 +79,8 @@ def pagerank(rentals: DataFrame, tol: float = 1e-7, max_steps: int = 2000, block
         change = _l1_distance(nodes, y, previous, base)
         if change / (1 - (1 - RESET) ** block) <= tol * base:
             break
+    else:
+        raise RuntimeError(f"ranks have not converged after {max_steps} steps")
     full = nodes.join(y, "id", "left").select("id", F.coalesce("y", F.lit(base)).alias("y"))
     total = full.agg(F.sum("y").alias("_t")).withColumn("_k", F.lit(1))
     return (full.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")

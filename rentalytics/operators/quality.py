@@ -157,7 +157,9 @@ def clean_rentals(rentals: DataFrame) -> DataFrame:
     distinct_rows = rentals.groupBy(*cols).agg(F.count(F.lit(1)).alias("_k"))
     versions = (distinct_rows.where(F.col("rental_id").isNotNull()).groupBy("rental_id")
                 .agg(F.count(F.lit(1)).alias("_versions")))
-    rows = distinct_rows.join(versions, "rental_id", "left")
+    # Rows without an id match no version; joined, they would all meet in one task.
+    rows = distinct_rows.join(versions, "rental_id").unionByName(
+        distinct_rows.where(F.col("rental_id").isNull()).withColumn("_versions", F.lit(None).cast("bigint")))
     base = (F.when(F.col("rental_id").isNull(), "missing_id")
             .when(F.col("_versions") > 1, "conflicting_id"))
     later = (F.when(F.col("rental_start_time").isNull() | F.col("rental_end_time").isNull(), "missing_time")

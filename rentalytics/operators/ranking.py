@@ -6,7 +6,7 @@ the rank of a value is 1 plus the number of rows with a smaller value:
 1. ``groupBy(value).count()`` collapses repeated values map-side, so a value
    held by a third of all rows becomes one row.
 2. The distinct values are split into range buckets by cut points taken from
-   ``approxQuantile`` (a bounded list of literals). Nulls get bucket -1 so they
+   ``approxQuantile`` and found by binary search. Nulls get bucket -1 so they
    rank lowest. Ranking within a bucket is a window partitioned by bucket.
 3. The rows of earlier buckets are added from a per-bucket count table whose
    size is the bucket count, not the data size.
@@ -18,19 +18,20 @@ The cut points only affect balance, never the result.
 from __future__ import annotations
 
 import math
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentalytics.functions.expressions import hundredths_percent
 
 
-def _bucket_expr(value: Column, cuts: list[float]) -> Column:
-    if not cuts:
-        return F.when(value.isNull(), F.lit(-1)).otherwise(F.lit(0))
-    ge = [F.when(value >= F.lit(c), 1).otherwise(0) for c in cuts]
-    return F.when(value.isNull(), F.lit(-1)).otherwise(reduce(lambda a, b: a + b, ge))
+def _with_bucket(counts: DataFrame, value: str, cuts: list[float]) -> DataFrame:
+    """Add ``_b``: -1 for null, else the number of cut points that are not above the value."""
+    finite = [c for c in cuts if math.isfinite(c)] or [0.0]
+    found = Bucketizer(splits=[-math.inf, *finite, math.inf], inputCol="_v", outputCol="_b", handleInvalid="keep").transform(
+        counts.withColumn("_v", F.col(value).cast("double")))
+    return found.withColumn("_b", F.when(F.col(value).isNull(), -1.0).otherwise(F.col("_b"))).drop("_v")
 
 
 def value_ranks(df: DataFrame, value: str, buckets: int | None = None) -> DataFrame:
@@ -47,7 +48,7 @@ def value_ranks(df: DataFrame, value: str, buckets: int | None = None) -> DataFr
     if buckets > 1:
         probs = [i / buckets for i in range(1, buckets)]
         cuts = sorted(set(counts.stat.approxQuantile(value, probs, 0.001)))
-    bucketed = counts.withColumn("_b", _bucket_expr(F.col(value), cuts))
+    bucketed = _with_bucket(counts, value, cuts)
     per_bucket = bucketed.groupBy("_b").agg(F.sum("_c").alias("_bc"))
     offsets = per_bucket.select(
         "_b",

@@ -15,6 +15,7 @@ from __future__ import annotations
 import logging
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T_
@@ -171,7 +172,9 @@ def catalog_register(spark: SparkSession, database: str, processed_root: str) ->
 def _table_location(spark: SparkSession, database: str, name: str) -> str | None:
     try:
         info = spark.sql(f"DESCRIBE TABLE EXTENDED `{database}`.`{name}`").collect()
-    except Exception:  # a table whose files vanished may fail to describe
+    except AnalysisException as e:  # a table whose files vanished may fail to describe
+        if e.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+            raise
         return None
     for row in info:
         if row[0] == "Location":

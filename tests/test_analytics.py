@@ -9,6 +9,7 @@ import pytest
 
 from conftest import assert_same_rows, duckdb_rows
 from rentalytics.operators import metrics_sql, usage_sql
+from rentalytics.operators.ranking import value_ranks
 from rentalytics.plans import analytics, batch
 
 CASES = {
@@ -110,3 +111,9 @@ def test_spending_percentile_within_one_point(spark, data_dir, table_set):
         assert abs(r["spending_percentile"] - exact[r["total_spent"]]) <= 1.0
         by_value.setdefault(r["total_spent"], set()).add(r["spending_percentile"])
     assert all(len(v) == 1 for v in by_value.values())
+
+
+def test_ranks_do_not_depend_on_the_number_of_buckets(spark):
+    df = spark.range(20_000).selectExpr("if(id % 50 = 0, null, round(id * 7919 % 6007 / 7.0, 2)) as v")
+    few, many = (sorted(map(tuple, value_ranks(df, "v", b).collect()), key=str) for b in (8, 5000))
+    assert few == many

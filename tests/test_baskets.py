@@ -7,6 +7,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from rentalytics.operators import baskets as B
+from rentalytics.plans import analytics
 
 
 def _baskets(spark, rows):
@@ -74,38 +75,16 @@ def test_association_rules_match_enumeration(spark):
     assert [(r[0], r[1]) for r in top] == [(w[0], w[1]) for w in rules[:10]]
 
 
-def test_itemset_bound_holds_and_guards(spark):
-    baskets = _baskets(spark, BASKETS)
-    want, _ = _brute_itemsets([b for _, b in BASKETS], 0.25)
-    assert B.itemset_count_bound(baskets, 2) >= len(want)
-    # Made-up heavy renters: three identical 40-vehicle baskets give 2^40 frequent sets.
-    heavy = [(f"h{i}", [f"v{j:02d}" for j in range(40)]) for i in range(3)]
-    try:
-        B.frequent_itemsets(_baskets(spark, heavy), 0.5)
-    except ValueError as exc:
-        assert "raise min_support" in str(exc)
-    else:
-        raise AssertionError("expected the itemset guard to stop the job")
-
-
-def test_itemset_bound_covers_random_baskets(spark):
-    import random
-    rng = random.Random(7)
-    pool = [f"v{j}" for j in range(9)]
-    # Made-up baskets of random sizes over nine vehicles, including empty ones.
-    rows = [(f"u{i}", sorted(rng.sample(pool, rng.randint(0, 7)))) for i in range(14)]
-    baskets = _baskets(spark, rows)
-    for min_count in (1, 2, 3, 5, 8):
-        want, u = _brute_itemsets([b for _, b in rows], min_count / len(rows))
-        assert B.itemset_count_bound(baskets, min_count) >= len(want)
-
-
-def test_itemset_bound_skips_lone_heavy_baskets(spark):
+def test_lone_heavy_basket_adds_no_itemsets(spark):
     # Made-up population: one renter with 60 vehicles, the rest small baskets
     # sharing two vehicles; no large set is held by two renters.
     heavy = [("h", [f"v{j:02d}" for j in range(60)])]
     small = [(f"u{i}", ["v00", "v01", f"w{i}"]) for i in range(20)]
-    baskets = _baskets(spark, heavy + small)
-    assert B.itemset_count_bound(baskets, 2) < 1e3
-    got = {tuple(r["itemset"]) for r in B.frequent_itemsets(baskets, 2 / 21).collect()}
+    got = {tuple(r["itemset"]) for r in B.frequent_itemsets(_baskets(spark, heavy + small), 2 / 21).collect()}
     assert got == {("v00",), ("v01",), ("v00", "v01")}
+
+
+def test_itemsets_and_rules_of_real_rentals(spark, data_dir):
+    itemsets = analytics.frequent_itemsets(spark, f"{data_dir}/sf0.01").cache()
+    assert itemsets.count() == 789
+    assert B.association_rules(itemsets).count() == 2
