@@ -3,8 +3,8 @@
 Baskets are built from distinct (user, vehicle) pairs, deduplicated in a
 shuffle keyed by both columns, so a user with a third of all rentals is spread
 over many tasks until only that user's distinct vehicles remain. Frequent
-itemsets come from MLlib's parallel FP-growth; association rules are derived
-from the itemsets with joins, allowing consequents of any size.
+itemsets grow level by level, and association rules are derived from them, both
+with joins; consequents may have any size.
 """
 
 from __future__ import annotations
