@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from rentalytics.operators.lineage import cut
 
 CACHED_CHUNKS = 500_000
+SPACE = "\u0120"  # how byte-level vocabularies write a space
 
 
 class TextEncoder:
@@ -26,7 +28,9 @@ class TextEncoder:
 
     Such a tokenizer never joins text across a space that stands between two
     other characters, so texts are cut there and the ids of each piece are kept.
-    Texts with a run of white space at a cut are encoded whole.
+    Texts with a run of white space at a cut are encoded whole. New pieces are
+    encoded many at a time, as one text each: a token that starts with a space
+    starts a piece, as no piece holds a second space.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -35,30 +39,48 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes | None] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.starts = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.starts[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _learn(self, new: list[str]) -> None:
+        """Keep the ids of pieces that follow a space; None for those next to more white space."""
+        solid = [c for c in new if c and not c[0].isspace() and not c[-1].isspace()]
+        self.known.update(dict.fromkeys(new))
+        groups = [solid[i:i + 2000] for i in range(0, len(solid), 2000)]
+        for group, ids in zip(groups, self._encode([" " + " ".join(g) for g in groups])):
+            at = np.flatnonzero(self.starts[np.frombuffer(ids, "<u4")]) * 4
+            bounds = [*at.tolist(), len(ids)]
+            self.known.update(zip(group, [ids[i:j] for i, j in zip(bounds, bounds[1:])], strict=True))
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
         if len(self.known) > CACHED_CHUNKS:
             self.known.clear()
         cuts = [t.split(" ") for t in texts]
-        new = list({c for pieces in cuts for c in pieces[1:]}.difference(self.known))
-        self.known.update(zip(new, self._encode([" " + c for c in new])))
-        blank = {c for c in new if not c or c[0].isspace() or c[-1].isspace()}
-        self.known.update(dict.fromkeys(blank))  # None: cannot be cut here
-        firsts = self._encode([pieces[0] for pieces in cuts])
+        self._learn([c for c in set().union(*(pieces[1:] for pieces in cuts)) if c not in self.known])
         found = []
-        for text, first, pieces in zip(texts, firsts, cuts):
-            ids = [self.known[c] for c in pieces[1:]]
-            whole = None in ids or len(pieces) > 1 and (not pieces[0] or pieces[0][-1].isspace())
-            found.append(self._encode([text])[0] if whole else first + b"".join(ids))
+        for text, pieces, first in zip(texts, cuts, self._encode([pieces[0] for pieces in cuts])):
+            try:
+                if len(pieces) > 1 and (not pieces[0] or pieces[0][-1].isspace()):
+                    raise TypeError
+                found.append(first + b"".join(map(self.known.__getitem__, pieces[1:])))
+            except TypeError:
+                found.append(self._encode([text])[0])
         return found
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> TextEncoder:
+    """One encoder, with the pieces it knows, for all tasks of a worker process."""
+    return TextEncoder(tokenizer_json)
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, text: str = "text",
                  doc_id: str = "doc_id", row_group_mb: int = 16, page_kb: int = 64) -> None:
     """Encode every text, append ``end_id`` and write rows (doc_id, row, n_tokens, token_ids) by ascending doc_id.
@@ -70,7 +92,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, t
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches):
-        encode = TextEncoder(shared.value)
+        encode = shared_encoder(shared.value)
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 b = batch.slice(at, 1000)
