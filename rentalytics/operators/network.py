@@ -32,10 +32,12 @@ from rentalytics.operators.lineage import cut
 RESET = 0.15
 
 
-def _edges(rentals: DataFrame) -> DataFrame:
+def _edges(rentals: DataFrame, weight: str | None) -> DataFrame:
     pairs = rentals.where(F.col("pickup_location").isNotNull() & F.col("dropoff_location").isNotNull())
+    if weight:
+        pairs = pairs.where((F.col(weight) > 0) & (F.col(weight) < float("inf")))
     return pairs.groupBy(F.col("pickup_location").alias("src"), F.col("dropoff_location").alias("dst")).agg(
-        F.count(F.lit(1)).alias("w"))
+        (F.sum(weight) if weight else F.count(F.lit(1))).alias("w"))
 
 
 def _dense(nodes: DataFrame, y: DataFrame, base: float, name: str) -> DataFrame:
@@ -47,10 +49,14 @@ def _l1_distance(nodes: DataFrame, a: DataFrame, b: DataFrame, base: float) -> f
     return both.agg(F.sum(F.abs(F.col("a") - F.col("b")))).first()[0] or 0.0
 
 
-def pagerank(rentals: DataFrame, tol: float = 1e-7, max_steps: int = 2000, block: int = 10,
+def pagerank(rentals: DataFrame, weight: str | None = None, tol: float = 1e-7, max_steps: int = 2000, block: int = 10,
              edges_per_partition: int = 2_000_000) -> DataFrame:
-    """``location_id, rank``: PageRank with reset 0.15 over the rental network; ranks sum to 1."""
-    edges = cut(_edges(rentals))
+    """``location_id, rank``: PageRank with reset 0.15 over the rental network; ranks sum to 1.
+
+    An edge weighs its number of rentals, or the sum of their positive finite values
+    in column ``weight``.
+    """
+    edges = cut(_edges(rentals, weight))
     nodes = cut(rentals.select(F.col("pickup_location").alias("id"))
                 .unionByName(rentals.select(F.col("dropoff_location").alias("id")))
                 .where(F.col("id").isNotNull()).distinct())
