@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -234,17 +235,16 @@ def raw_zone_ingest(tables: dict[str, DataFrame], root: str) -> DataFrame:
     """Write each table as header CSV under ``raw/<table>/``, replacing earlier files; ``dataset, rows_written``."""
     rows = []
     spark = next(iter(tables.values())).sparkSession
-    for name in T.RAW_TABLES:
-        path = f"{root.rstrip('/')}/raw/{name}"
-        tables[name].write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-        rows.append((name, tables[name].count()))
+    for name, table in tables.items():
+        table.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{root.rstrip('/')}/raw/{name}")
+        rows.append((name, table.count()))
     return spark.createDataFrame(rows, "dataset string, rows_written bigint")
 
 
-def raw_zone_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The four raw datasets read from ``raw/<table>/`` (a CSV file or a folder of them) with declared schemas."""
+def raw_zone_tables(spark: SparkSession, root: str, names: Iterable[str] = T.RAW_TABLES) -> dict[str, DataFrame]:
+    """Raw datasets, all four by default, read from ``raw/<table>/`` (a CSV file or a folder of them) with declared schemas."""
     out = {}
-    for name in T.RAW_TABLES:
+    for name in names:
         path = f"{root.rstrip('/')}/raw/{name}"
         out[name] = spark.read.schema(T.SCHEMAS[name]).options(**CSV_OPTIONS).csv(path)
     return out
