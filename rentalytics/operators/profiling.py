@@ -291,6 +291,29 @@ def top_users_by_rentals(rentals: DataFrame, users: DataFrame, k: int = 10) -> D
             .orderBy(F.col("transaction_count").desc(), F.col("user_id").asc()))
 
 
+def exploration_charts(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The table behind each chart of a first look at the data, by chart name."""
+    rentals, vehicles, users, locations = (
+        tables[name] for name in ("rental_transactions", "vehicles", "users", "locations"))
+    return {
+        "fleet_by_type": fleet_by_type(vehicles),
+        "fleet_top_brands": fleet_top_brands(vehicles),
+        "user_activity_split": user_activity_split(users),
+        "signups_by_month": signups_by_month(users),
+        "locations_by_state": locations_by_state(locations),
+        "top_cities_by_locations": top_cities_by_locations(locations),
+        "rentals_by_weekday": rentals_by_weekday(rentals),
+        "rentals_by_hour": rentals_by_hour(rentals),
+        "amount_histogram": amount_histogram(rentals),
+        "amount_density": amount_density(rentals),
+        "duration_amount_points": rentals.select(
+            exact_hours("rental_start_time", "rental_end_time").alias("duration_hours"), "total_amount"),
+        "avg_amount_by_vehicle_type": avg_amount_by_vehicle_type(rentals, vehicles),
+        "top_pickup_locations": top_pickup_locations(rentals, locations),
+        "top_users_by_rentals": top_users_by_rentals(rentals, users),
+    }
+
+
 def grouped_amount_stats(rentals: DataFrame) -> DataFrame:
     """Per pickup location, null included: amount count, mean and sample deviation (n - 1)."""
     agg = rentals.groupBy("pickup_location").agg(

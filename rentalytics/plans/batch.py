@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentalytics.operators import metrics as M
 from rentalytics.operators import profiling as P
 from rentalytics.operators import reports as R
+from rentalytics.plans.jobs import run_folder
 from rentalytics.sources import tables as T
 
 
@@ -88,7 +89,16 @@ def missing_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def exploration_profile(spark: SparkSession, root: str) -> DataFrame:
-    return P.exploration_profile(T.raw_tables(spark, root))
+    """Profile of every column, after storing the table behind each exploration chart."""
+    tables = T.raw_tables(spark, root)
+    write_charts(tables, run_folder(spark, "charts"))
+    return P.exploration_profile(tables)
+
+
+def write_charts(tables: dict[str, DataFrame], folder: str) -> None:
+    """Write each exploration chart's table to ``folder/<chart>``, replacing an earlier one."""
+    for name, chart in P.exploration_charts(tables).items():
+        chart.write.mode("overwrite").parquet(f"{folder}/{name}")
 
 
 def fleet_by_type(spark: SparkSession, root: str) -> DataFrame:

@@ -65,6 +65,27 @@ def _write_parquet(df: DataFrame, path: str) -> int:
     return df.sparkSession.read.parquet(path).count()
 
 
+def replace_table(table: DataFrame, path: str) -> DataFrame:
+    """Store ``table`` as the Parquet table at ``path``, which it may be derived from, and read it back.
+
+    The new version is written beside the old one and takes its name only when
+    complete. The old version stays in a folder named ``<path>-before-<id>``, so a
+    failure at any point loses neither.
+    """
+    spark, version = table.sparkSession, uuid.uuid4().hex
+    path = path.rstrip("/")
+    written = f"{path}-new-{version}"
+    table.write.parquet(written)
+    moves = [(written, path)]
+    if _exists(spark, path):
+        moves.insert(0, (path, f"{path}-before-{version}"))
+    for source, target in moves:
+        fs, source_path = _hadoop_fs(spark, source)
+        if not fs.rename(source_path, _hadoop_fs(spark, target)[1]):
+            raise OSError(f"could not rename {source} to {target}")
+    return spark.read.parquet(path)
+
+
 def _counts(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
