@@ -12,21 +12,28 @@ from its last committed batch; rows are neither lost nor counted twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep large streaming state in RocksDB off the JVM heap, unless a provider is already chosen."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB)
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB, off the JVM heap, unless the session names a store."""
+    if STATE_STORE in spark.conf.getAll:
+        yield
+        return
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE)
 
 
 def start_changelog(aggregated: DataFrame, sink: str, checkpoint: str, name: str | None = None,
@@ -57,8 +64,8 @@ def current_state(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
 def run_to_completion(spark: SparkSession, aggregated: DataFrame, keys: list[str], sink: str,
                       checkpoint: str, finish: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Process everything the source holds now, then return the current table."""
-    use_rocksdb_state(spark)
-    query = start_changelog(aggregated, sink, checkpoint)
+    with rocksdb_state(spark):
+        query = start_changelog(aggregated, sink, checkpoint)
     query.awaitTermination()
     state = current_state(spark, sink, keys)
     return finish(state) if finish else state

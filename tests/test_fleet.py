@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from conftest import assert_same_rows, duckdb_rows
-from rentalytics.operators import fleet, fleet_sql, quality_sql
+from rentalytics.operators import fleet, fleet_sql, quality, quality_sql
 from rentalytics.plans import fleet as plans
 from rentalytics.sources import tables as T
 
@@ -44,6 +44,14 @@ def vehicle(spark, rows):
     return few.unionByName(empty, allowMissingColumns=True)
 
 
+def test_snapshot_keeps_the_latest_record(spark):
+    # Dates are day first: the first of February is later than the second of January.
+    stored = vehicle(spark, [(None, "a", "02-01-2024", 1, "old"), (None, "a", "01-02-2024", 0, "new"),
+                             (None, "b", "no date", 1, "undated"), (None, "b", "01-01-2000", 1, "dated")])
+    found = quality.vehicle_latest_snapshot(stored.drop("record_id")).collect()
+    assert sorted((r.vehicle_id, r.brand) for r in found) == [("a", "new"), ("b", "dated")]
+
+
 def test_delivery_replaces_only_older_records(spark):
     stored = vehicle(spark, [(None, "late", "02-01-2024", 1, "old"), (None, "tie", "02-01-2024", 1, "old"),
                              (None, "new", "no date", 1, "old"), (None, "alone", None, None, "old")])

@@ -6,11 +6,14 @@ import datetime as dt
 import os
 import uuid
 
-from conftest import assert_same_rows
+import pytest
+
+from conftest import assert_same_rows, duckdb_rows
 from rentalytics.sources import tables as T
 from rentalytics.streaming import aggregates as A
 from rentalytics.streaming import ingest as I
 from rentalytics.streaming import runner as R
+from rentalytics.streaming import streaming_sql
 
 
 def _rentals(spark, start_day: int, n: int):
@@ -54,6 +57,37 @@ def test_window_counts_match_batch(spark, scratch):
     assert_same_rows(got.collect(), A.window_counts(data).collect())
 
 
+def test_a_chosen_state_store_stays(spark):
+    with R.rocksdb_state(spark):
+        assert spark.conf.get(R.STATE_STORE) == R.ROCKSDB
+    assert R.STATE_STORE not in spark.conf.getAll
+    chosen = R.ROCKSDB.replace("RocksDB", "HDFSBacked")
+    spark.conf.set(R.STATE_STORE, chosen)
+    try:
+        with R.rocksdb_state(spark):
+            assert spark.conf.get(R.STATE_STORE) == chosen
+    finally:
+        spark.conf.unset(R.STATE_STORE)
+
+
+STREAMS = {
+    "daily": (T.rentals, A.daily_revenue, A.with_alert, "rental_date", streaming_sql.DAILY_REVENUE),
+    "hourly": (T.rentals, A.hourly_totals, A.finish_hourly, "hour_of_day", streaming_sql.HOURLY),
+    "words": (T.landing_lines, A.word_counts, None, "word", streaming_sql.WORD_COUNTS),
+}
+
+
+@pytest.mark.parametrize("name", sorted(STREAMS))
+def test_stream_in_several_batches_matches_reference_sql(spark, data_dir, scratch, name):
+    read, aggregate, finish, key, sql = STREAMS[name]
+    root, run = os.path.join(data_dir, "odd"), os.path.join(scratch, f"stream-{uuid.uuid4().hex}")
+    table = read(spark, root)
+    table.repartition(3).write.parquet(f"{run}/in")
+    stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1).parquet(f"{run}/in")
+    got = R.run_to_completion(spark, aggregate(stream), [key], f"{run}/changelog", f"{run}/checkpoint", finish)
+    assert_same_rows(got.collect(), duckdb_rows(root, sql))
+
+
 def test_ingest_restart_processes_each_line_once(spark, scratch):
     run = os.path.join(scratch, f"ingest-{uuid.uuid4().hex}")
     os.makedirs(f"{run}/landing/raw")

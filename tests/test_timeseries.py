@@ -29,6 +29,21 @@ def _weekly(spark, series):
     return spark.createDataFrame(rows, "pickup_location bigint, week_end date, revenue double, rental_count bigint")
 
 
+def test_decomposition_finds_the_parts_of_a_long_series(spark):
+    # Made-up series of three years: a straight trend times a yearly pattern of mean 1.
+    season = 1 + 0.3 * np.sin(2 * np.pi * np.arange(52) / 52)
+    weeks = np.arange(156)
+    series = (1000 + 2 * weeks) * season[weeks % 52]
+    rows = sorted(TS.seasonal_decomposition(_weekly(spark, {1: series, 2: series[:103]})).collect(),
+                  key=lambda r: (r["pickup_location"], r["week_end"]))
+    assert all(r["trend"] is None and r["seasonal"] is None for r in rows[156:])
+    moving = [(series[i - 26:i + 27].sum() - (series[i - 26] + series[i + 26]) / 2) / 52 for i in range(26, 130)]
+    assert [r["trend"] is None for r in rows[:156]] == [not 26 <= i < 130 for i in range(156)]
+    assert np.allclose([r["trend"] for r in rows[26:130]], moving, rtol=1e-9)
+    assert np.allclose([r["seasonal"] for r in rows[:156]], season[weeks % 52], atol=0.01)
+    assert np.allclose([r["residual"] for r in rows[26:130]], 1, atol=0.02)
+
+
 def test_forecast_laws(spark):
     rng = np.random.default_rng(7)
     noisy = 1000 + np.cumsum(rng.normal(0, 50, 110))
