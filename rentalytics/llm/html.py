@@ -35,7 +35,14 @@ FURNITURE_NAMES = frozenset("ad ads advert advertisement banner breadcrumb bread
                             "cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice "
                             "pagination popup promo related reply replies share sharing sidebar signup social sponsor "
                             "sponsored subscribe toolbar widget".split())
-ARTICLE, NEITHER, OUTSIDE = 1, 0, -1
+#: Of these, names of places that hold articles of their own, such as comments or teasers.
+FOREIGN_NAMES = frozenset("ad ads advert advertisement comment comments disqus promo related reply replies sponsor "
+                          "sponsored".split())
+#: Words that go with a furniture name and still leave it one, as in ``site-footer`` or ``comments-area``.
+PLAIN_NAMES = frozenset("area article bar block body bottom box button buttons entry form global inner item items link "
+                        "links list main page panel post posts primary secondary section site slot top unit x".split()) | {""}
+#: ``MARKED`` is outside by a name only, which an article or main element overrides.
+ARTICLE, NEITHER, OUTSIDE, MARKED = 1, 0, -1, -2
 
 #: Labelled blocks: region, words, link density, words and link density before, words and link density after, main text.
 LABELLED = """
@@ -114,14 +121,21 @@ def tree() -> Node:
     return grow(rows[:, :-1], rows[:, -1])
 
 
+def _furniture_names(attributes: str) -> set[str]:
+    """Furniture words among the class, id and role names; ``has-sidebar`` or ``comments-open`` tell of a page and give none."""
+    names = " ".join(m[1] or m[2] or m[3] or "" for m in NAMED.finditer(attributes)).lower()
+    words = [set(re.split(r"[^a-z]+", name)) - PLAIN_NAMES for name in names.split()]
+    return set().union(*(w for w in words if w <= FURNITURE_NAMES))
+
+
 def _region(tag: str, attributes: str, outer: int) -> int:
     """The kind of region that a container opens inside one of kind ``outer``."""
     if outer == OUTSIDE or tag in FURNITURE or tag == "header" and outer != ARTICLE:
         return OUTSIDE
-    names = " ".join(m[1] or m[2] or m[3] or "" for m in NAMED.finditer(attributes)).lower()
-    if FURNITURE_NAMES & set(re.split(r"[^a-z0-9]+", names)) and tag not in ("article", "main", "body", "header"):
-        return OUTSIDE
-    return ARTICLE if tag in ("article", "main") else outer
+    if tag in ("article", "main"):
+        return ARTICLE
+    found = _furniture_names(attributes) if tag not in ("body", "header") else set()
+    return OUTSIDE if found & FOREIGN_NAMES else MARKED if found else outer
 
 
 def blocks(page: str) -> list[tuple[str, int, int, float]]:
@@ -134,7 +148,8 @@ def blocks(page: str) -> list[tuple[str, int, int, float]]:
         nonlocal linked
         words = "".join(parts).split()
         if words:
-            found.append((" ".join(words), stack[-1][1] if stack else NEITHER, len(words), min(1.0, linked / len(words))))
+            region = max(OUTSIDE, stack[-1][1]) if stack else NEITHER
+            found.append((" ".join(words), region, len(words), min(1.0, linked / len(words))))
         parts.clear()
         linked = 0
 

@@ -109,6 +109,13 @@ def test_main_text_leaves_furniture_out():
     assert html.main_text(None) == html.main_text("") == ""
 
 
+@pytest.mark.parametrize("names", ["site has-sidebar", "elementor-widget", "post comments-open", "page widget"])
+def test_main_text_survives_wrappers_with_furniture_names(names):
+    page = (f"<div class='{names}'><div class='cookie-banner'>We use cookies on this site</div><article><h1>Title</h1>"
+            "<p>Some words that go on</article><div id=comments-area><article>Nice post</article></div></div>")
+    assert html.main_text(page) == "Title Some words that go on"
+
+
 def test_tokens_round_trip(spark, docs, scratch):
     from tokenizers import Tokenizer
 
