@@ -56,6 +56,18 @@ LABELLED = """
  1  45 0.3   5 0.0   6 1.0  1
  1   1 0.0   0 0.0   0 0.0  1
  1 200 0.0   1 1.0  12 0.2  1
+ 1   9 0.0  60 0.0   1 1.0  1
+ 1  20 0.0  70 0.0   5 1.0  1
+ 1   3 0.0  45 0.0  12 0.9  1
+ 1  12 0.9   3 0.0   1 1.0  1
+ 1   6 0.0   1 1.0   2 1.0  1
+ 1   4 0.0  12 0.9  50 0.0  1
+ 1   2 1.0   4 1.0   3 1.0  1
+ 1  14 0.0   6 1.0   0 0.0  1
+ 1   2 0.0  80 0.0   7 1.0  1
+ 1   4 0.0  30 0.0   3 1.0  1
+ 1   1 0.0   0 0.0   1 1.0  1
+ 1   5 0.0   2 1.0   1 1.0  1
 -1   1 1.0   0 0.0   1 1.0  0
 -1   1 1.0   1 1.0   1 1.0  0
 -1   8 0.0   1 1.0  12 0.0  0
@@ -86,6 +98,19 @@ LABELLED = """
  0  20 0.8  60 0.0   2 1.0  0
  0   6 0.6   5 0.5   4 0.5  0
  0   5 0.0   3 1.0   0 0.0  0
+ 0   8 0.0  60 0.0  12 0.0  1
+ 0  12 0.0  40 0.0   0 0.0  1
+ 0  10 0.0  50 0.0   3 1.0  1
+ 0   7 0.0  15 0.0   9 0.0  1
+ 0  16 0.0  30 0.1   1 1.0  1
+ 0   3 0.0   1 1.0  40 0.0  1
+ 0   2 0.0   8 0.0  60 0.0  1
+ 0   5 0.0   2 1.0  30 0.0  1
+ 0  30 0.0   1 1.0   1 1.0  1
+ 0  24 0.1   2 1.0   3 1.0  1
+ 0   3 1.0   2 1.0  60 0.0  0
+ 0   2 1.0   1 1.0  25 0.0  0
+ 0   4 0.9  50 0.0   0 0.0  0
 """
 
 

@@ -116,6 +116,15 @@ def test_main_text_survives_wrappers_with_furniture_names(names):
     assert html.main_text(page) == "Title Some words that go on"
 
 
+def test_main_text_keeps_short_blocks_beside_links():
+    menu = "<nav><a href=/>Home</a></nav>"
+    text = "<h1>A title</h1><p>" + "word " * 40 + "<h2>See also</h2><p><a href=/a>First other page</a><p>That is all."
+    kept = "A title " + "word " * 40 + "See also First other page That is all."
+    assert html.main_text(f"{menu}<article>{text}</article><footer><a href=/b>Imprint</a></footer>") == kept
+    assert html.main_text(f"{menu}<div><h1>A title</h1><p>{'word ' * 40}</div>") == ("A title " + "word " * 40).strip()
+    assert html.main_text(f"<p><a href=/>Home</a><p>{'word ' * 30}<p><a href=/b>Imprint</a>") == ("word " * 30).strip()
+
+
 def test_tokens_round_trip(spark, docs, scratch):
     from tokenizers import Tokenizer
 
