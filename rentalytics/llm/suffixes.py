@@ -7,6 +7,10 @@ it stands. Suffixes whose first 24 words occur in one document only are dropped.
 The rest are sorted across the cluster and compared with their neighbours from
 other documents, to the right and then to the left of where they start.
 
+Neighbours settle word groups that occur twice. Where a group occurs more often,
+the suffix that shares most words to the left may sort far away, so all windows
+of a passage's length around it are also grouped by a 128-bit digest of their words.
+
 The sort splits a passage that fills a third of the corpus over many tasks, as
 the document breaks ties. The two suffixes on either side of a split are compared
 on the driver, one pair for each task.
@@ -53,7 +57,8 @@ def minimisers(words: list[bytes], passage: int) -> tuple[np.ndarray, np.ndarray
     least = _sliding(gram, width, np.minimum)
     edge = np.zeros(width - 1, np.uint64)
     kept = gram == _sliding(np.concatenate([edge, least, edge]), width, np.maximum)
-    kept[1:] &= (gram[1:] != gram[:-1]) | (np.arange(1, n) % width == 0)  # one word over and over: now and then is enough
+    # One word over and over: both ends and now and then between is enough.
+    kept[1:] &= (gram[1:] != gram[:-1]) | (np.append(gram[2:], ~gram[-1]) != gram[1:]) | (np.arange(1, n) % width == 0)
     at = np.flatnonzero(kept)
     return at, gram[at].view(np.int64)
 
@@ -114,13 +119,27 @@ def repeated_passages(docs: DataFrame, passage: int = 50, text: str = "text", do
         before = passage - GRAM
         for b in batches:
             rows = []
-            for doc, t, places in zip(*(c.to_pylist() for c in b.columns)):
+            for doc, t, places, _ in zip(*(c.to_pylist() for c in b.columns)):
                 words = [w.decode() for w in t.encode().split()]
                 rows += [(" ".join(words[p:p + passage]), " ".join(words[max(0, p - before):p][::-1]), doc, p) for p in places]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 4, (pa.string(), pa.string(), pa.int64(), pa.int32()))],
                 ["right", "left", "doc", "pos"])
 
+    def digests(batches):
+        for b in batches:
+            for doc, t, _, places in zip(*(c.to_pylist() for c in b.columns)):
+                if not places:
+                    continue
+                words = t.encode().split()
+                body, ends = b" ".join(words), np.cumsum([len(w) + 1 for w in words])
+                at = np.unique(np.add.outer(places, np.arange(GRAM - passage, 1)))
+                at = at[(at >= 0) & (at <= len(words) - passage)]
+                bounds = zip((ends[at] - [len(words[k]) + 1 for k in at]).tolist(), (ends[at + passage - 1] - 1).tolist())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([xxhash.xxh3_128_digest(body[x:y]) for x, y in bounds], pa.binary()),
+                     pa.array(np.full(len(at), doc)), pa.array(at.astype(np.int32))], ["digest", "doc", "start"])
+
     def compare(batches):
         part = TaskContext.get().partitionId()
         rows = [r for b in batches for r in zip(*(c.to_pylist() for c in b.columns))]
@@ -135,16 +154,22 @@ def repeated_passages(docs: DataFrame, passage: int = 50, text: str = "text", do
 
     own = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kept = own.mapInArrow(select, "doc long, gram long, pos int")
-    shared = kept.groupBy("gram").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a <> b").select("gram")
-    places = kept.join(shared, "gram").groupBy("doc").agg(F.collect_set("pos").alias("places"))
-    suffixes = (own.mapInArrow(keyed, f"doc_id {kind}, text string, doc long").drop("doc_id").join(places, "doc")
-                .dropDuplicates(["doc"]).select("doc", "text", "places").mapInArrow(cut_out, ROW))
+    shared = (kept.groupBy("gram").agg(F.min("doc").alias("a"), F.max("doc").alias("b"), F.count("*").alias("n"))
+              .where("a <> b").select("gram", (F.col("n") > 2).alias("often")))
+    places = kept.join(shared, "gram").groupBy("doc").agg(
+        F.collect_set("pos").alias("places"), F.collect_set(F.when(F.col("often"), F.col("pos"))).alias("crowded"))
+    texts = (own.mapInArrow(keyed, f"doc_id {kind}, text string, doc long").drop("doc_id").join(places, "doc")
+             .dropDuplicates(["doc"]).select("doc", "text", "places", "crowded"))
+    suffixes = texts.mapInArrow(cut_out, ROW)
+    windows = texts.mapInArrow(digests, "digest binary, doc long, start int")
+    repeated = windows.groupBy("digest").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a <> b").select("digest")
+    alike = windows.join(repeated, "digest").select("doc", "start", (F.col("start") + passage).alias("end"))
     found = cut(suffixes.repartitionByRange("right", "left", "doc", "pos").sortWithinPartitions("right", "left", "doc", "pos")
                 .mapInArrow(compare, "doc long, start int, end int, edge int, right string, left string"))
     edges = [(r["right"], r["left"], r["doc"], r["start"]) for r in found.where("edge is not null").orderBy("edge").collect()]
     across = [s for a, b in zip(edges[1::2], edges[2::2]) if a[2] != b[2] for s in match(a, b, passage)]
     spans = found.where("edge is null").select("doc", "start", "end").union(
-        docs.sparkSession.createDataFrame(across, "doc long, start int, end int"))
+        docs.sparkSession.createDataFrame(across, "doc long, start int, end int")).union(alike)
     order = Window.partitionBy("doc").orderBy("start", "end")
     joined = (spans.withColumn("reach", F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)))
               .withColumn("run", F.sum((F.col("start") > F.coalesce("reach", F.lit(-1))).cast("int")).over(order))

@@ -159,6 +159,24 @@ def test_repeated_passages_have_exact_ends(spark):
     assert sorted(map(tuple, got)) == [(i, 20 + i, 71 + i, 51) for i in range(4)]
 
 
+def test_repeated_passages_start_before_common_words(spark):
+    # Made-up texts: 45 common words everywhere, after 5 words that only two documents share, or 3 shared by two others.
+    common = " ".join(f"c{i}" for i in range(45))
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(200):
+        lead = {20: "a b c d e", 150: "a b c d e", 60: "f g h", 90: "f g h"}.get(i, f"n{i}")
+        rows.append((i, f"s{i} {lead} {common} " + " ".join(f"{x}x{i}" for x in rng.integers(0, 10**6, 20))))
+    places: dict[str, set] = {}
+    for i, t in rows:
+        words = t.split()
+        for k in range(len(words) - 49):
+            places.setdefault(" ".join(words[k:k + 50]), set()).add((i, k, k + 50, 50))
+    want = sorted(p for found in places.values() if len(found) > 1 for p in found)
+    got = suffixes.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert want == [(20, 1, 51, 50), (150, 1, 51, 50)] == sorted(map(tuple, got))
+
+
 def test_toxicity_finds_unseen_spellings():
     # Made-up training texts: one rude stem among random words.
     rng = np.random.default_rng(1)
