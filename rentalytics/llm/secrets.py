@@ -31,7 +31,12 @@ SENSITIVE = {
     "credential": 0.9, "credentials": 0.9, "auth": 0.7, "bearer": 0.9, "cookie": 0.6, "dsn": 0.6,
 }
 PLACEHOLDER = re.compile(r"(?i)^(?:change_?me|example|none|null|true|false|todo|your[_-].*|x+|\*+|<.*|.*[{(\[].*)$")
-TARGET = re.compile(r"""(?<![\w$.-])["']?([A-Za-z_$][\w$.-]*+)["']?\]?[ \t]*+(?::=|=>|=(?!=)|:(?![:/]))[ \t]*+""", re.A)
+#: A type between a name and its value: ``: str``, ``?: string | null``, ``: &'static str``, ``[]``, ``As String`` or Go's ``string``.
+TYPE = r"""(?:[?!]?[ \t]*+:[ \t]*+(?:&(?:'\w++[ \t]++)?)?(?P<type>[A-Za-z_][\w.]*+)(?:\[[^\]\n=]*+\]++|<[^>\n=]*+>++)*+\??
+    (?:[ \t]*+\|[ \t]*+[\w.]++(?:\[\])*+)*+
+    |\[\w*+\]|[ \t]++(?:As[ \t]++\w++|\*?string|\[\]byte|n?varchar\(\w++\)|(?(var)[\w.*]++|(?!))))(?=[ \t]++=[ \t]|[ \t]*+=["'])"""
+TARGET = re.compile(r"""(?<![\w$.-])(?P<var>var[ \t]++)?["']?(?P<name>[A-Za-z_$][\w$.-]*+)["']?\]?(?:""" + re.sub(r"\n +", "", TYPE)
+                    + r""")?[ \t]*+(?::=|=>|=(?!=)|:(?![:/]))[ \t]*+""", re.A)
 TERM = re.compile(r"""(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|([^\s"'`,;+(){}\[\]<>]++))(?:[ \t]*+(\+)[ \t]*+)?""")
 CAMEL = re.compile(r"(?<=[a-z0-9])(?=[A-Z])")
 THRESHOLD = 0.5
@@ -71,9 +76,10 @@ def named_literals(text: str) -> Iterator[tuple[str, str, list[Span]]]:
             if not term[4]:
                 break
         if spans:
-            constants[target[1]] = value, spans
             end = at if text[target.end():target.end() + 1] in "\"'" else end
-            yield target[1], value, spans
+            for name in filter(None, (target["name"], target["type"])):  # in ``if ready: token = "..."`` the name comes last
+                constants[name] = value, spans
+                yield name, value, spans
 
 
 def find_secrets(text: str) -> list[tuple[int, int, int]]:

@@ -101,6 +101,19 @@ def test_secrets_follow_constants():
     assert secrets.find_secrets("API-KEY token='aB3.x-9' AKIA" + "A1" * 8) == [(8, 0, 22), (24, 1, 44)]
 
 
+@pytest.mark.parametrize("line", [
+    'db_pwd: str = "{}"', 'db_pwd: Optional[str] = "{}"', 'const dbPwd: string = "{}"', "let dbPwd: string | null = '{}';",
+    'var dbPwd string = "{}"', 'var dbPwd vault.Text = "{}"', '\tdbPwd string = "{}"', 'const DB_PWD: &\'static str = "{}";',
+    'char db_pwd[] = "{}";', 'Dim dbPwd As String = "{}"', 'if ready: db_pwd = "{}"', 'key: str = "{}"\ndb_pwd: str = key',
+    "db_pwd: {}="])
+def test_secrets_in_typed_declarations(line):
+    # A made-up credential.
+    text = line.format("Zx81kQpL0a9Tt")
+    found = [text[a:b].rstrip("=") for a, _, b in secrets.find_secrets(text)]
+    assert found == ["Zx81kQpL0a9Tt"]
+    assert not secrets.find_secrets(text.replace("db_pwd", "colour").replace("dbPwd", "colour").replace("DB_PWD", "colour"))
+
+
 def test_main_text_leaves_furniture_out():
     page = ("<title>t</title><header><a href=/>Home</a></header><div class='cookie notice'>We use cookies on this site</div>"
             "<article><h1>A &amp; B</h1><p>One <b>tw</b>o\n three<div class=ad>Buy now</div><p>Four<section id=comments>"
