@@ -30,7 +30,10 @@ SENSITIVE = {
     "api_key": 1.0, "access_key": 1.0, "private_key": 1.0, "signing_key": 1.0, "encryption_key": 1.0,
     "credential": 0.9, "credentials": 0.9, "auth": 0.7, "bearer": 0.9, "cookie": 0.6, "dsn": 0.6,
 }
-PLACEHOLDER = re.compile(r"(?i)^(?:change_?me|example|none|null|true|false|todo|your[_-].*|x+|\*+|<.*|.*[{(\[].*)$")
+PLACEHOLDER = re.compile(r"(?i)^(?:change[_ -]?me|example|none|null|true|false|todo|your[ _-].*|x+|\*+)$")
+#: Parts of a literal that something else fills in; what stands around them still counts.
+TEMPLATE = re.compile(r"\$\{[^{}]*\}|\{\{.*?\}\}|\$\([^()]*\)|%\(\w+\)s|^(?:\{[\w.]*\}|<[^<>]*>|\[[A-Za-z_ -]*\])$")
+CALL = re.compile(r"[A-Za-z_][\w.]*+\(", re.A)
 #: A type between a name and its value: ``: str``, ``?: string | null``, ``: &'static str``, ``[]``, ``As String`` or Go's ``string``.
 TYPE = r"""(?:[?!]?[ \t]*+:[ \t]*+(?:&(?:'\w++[ \t]++)?)?(?P<type>[A-Za-z_][\w.]*+)(?:\[[^\]\n=]*+\]++|<[^>\n=]*+>++)*+\??
     (?:[ \t]*+\|[ \t]*+[\w.]++(?:\[\])*+)*+
@@ -52,7 +55,8 @@ def name_score(name: str) -> float:
 
 def literal_score(value: str) -> float:
     """How much a literal looks like a secret: its bits of character entropy, full from 20 on; 0 for placeholders."""
-    if len(value) < 6 or PLACEHOLDER.match(value) or " " in value:
+    value = TEMPLATE.sub("", value).strip()
+    if len(value) < 6 or PLACEHOLDER.match(value):
         return 0.0
     spread = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
     plain_word = value.isalpha() and (value.islower() or value.istitle())
@@ -67,7 +71,7 @@ def named_literals(text: str) -> Iterator[tuple[str, str, list[Span]]]:
         if target.start() < end:
             continue
         value, spans, at = "", [], target.end()
-        while term := TERM.match(text, at):
+        while not CALL.match(text, at) and (term := TERM.match(text, at)):
             kind = next(k for k in (1, 2, 3) if term[k] is not None)
             known = constants.get(term[kind]) if kind == 3 else None
             value += known[0] if known else term[kind]

@@ -114,6 +114,16 @@ def test_secrets_in_typed_declarations(line):
     assert not secrets.find_secrets(text.replace("db_pwd", "colour").replace("dbPwd", "colour").replace("DB_PWD", "colour"))
 
 
+def test_secrets_hold_brackets_and_spaces():
+    # Made-up credentials.
+    for value in ("kT9(vQ2m!x7Lp", "a[8Zr{q0P-w", "<9fKq2!mZx", "copper lantern orbit velvet", "${USER}:kT9vQ2mx7Lp"):
+        text = f'passphrase = "{value}"'
+        assert [text[a:b] for a, _, b in secrets.find_secrets(text)] == [value]
+    for value in ('"${DB_PWD}"', '"{{ vault.db_pwd }}"', '"<your passphrase>"', '"[REDACTED]"', '"{db_pwd}"', '"change me"',
+                  'os.getenv("DB_PWD_NAME")'):
+        assert not secrets.find_secrets(f"passphrase = {value}"), value
+
+
 def test_main_text_leaves_furniture_out():
     page = ("<title>t</title><header><a href=/>Home</a></header><div class='cookie notice'>We use cookies on this site</div>"
             "<article><h1>A &amp; B</h1><p>One <b>tw</b>o\n three<div class=ad>Buy now</div><p>Four<section id=comments>"
