@@ -1,7 +1,7 @@
 """The corpus operators with production settings, as runnable (spark, root) functions.
 
-``root`` is a folder that holds ``documents.parquet``, ``labels.parquet`` and
-``pages.parquet``.
+``root`` is a folder that holds ``documents.parquet``, ``labels.parquet``,
+``pages.parquet`` and ``benchmark.parquet``.
 """
 
 from __future__ import annotations
@@ -12,7 +12,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentalytics.llm import exact, fingerprints, html, mixing, packing, secrets, simhash, suffixes, tokens, toxicity
+from rentalytics.llm import (exact, fingerprints, html, merkle, mixing, packing, passages, search, secrets, simhash, suffixes,
+                             tokens, toxicity)
+from rentalytics.llm.text import lower_case
 from rentalytics.operators.lineage import checkpoint_dir
 
 
@@ -84,3 +86,20 @@ def page_text(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of at least 50 words that documents share with others."""
     return suffixes.repeated_passages(_documents(spark, root), passage=50)
+
+
+def benchmark_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, to find leaked test questions."""
+    return search.search(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"), k=20)
+
+
+def manifest_check(spark: SparkSession, root: str) -> DataFrame:
+    """The Merkle manifest of all documents, and whether it notices that a fifth of them lost their capital letters."""
+    altered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    return merkle.changed_versions(_documents(spark, root), altered, {"text": lower_case(F.col("text"))})
+
+
+def passages_kept_once(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document once passages of 20 words that an earlier one holds are gone."""
+    left = passages.drop_repeated_windows(_documents(spark, root), window=20)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -27,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentalytics.llm.text import sliding
 from rentalytics.operators.lineage import cut
 
 GRAM = 24
@@ -34,15 +35,6 @@ FACTOR, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 ROW = "right string, left string, doc long, pos int"
 
 
-def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
-    """``pick`` (minimum or maximum) over each window of ``width`` values."""
-    size = 1
-    while 2 * size <= width:
-        values, size = pick(values[:-size], values[size:]), 2 * size
-    rest = width - size
-    return pick(values[:len(values) - rest], values[rest:]) if rest else values
-
-
 def minimisers(words: list[bytes], passage: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of the kept word groups; any ``passage`` words hold one."""
     width = passage - GRAM + 1
@@ -54,9 +46,9 @@ def minimisers(words: list[bytes], passage: int) -> tuple[np.ndarray, np.ndarray
     for k in range(GRAM):
         gram = gram * FACTOR + h[k:k + n]
     gram = (gram ^ gram >> np.uint64(32)) * MIX
-    least = _sliding(gram, width, np.minimum)
+    least = sliding(gram, width, np.minimum)
     edge = np.zeros(width - 1, np.uint64)
-    kept = gram == _sliding(np.concatenate([edge, least, edge]), width, np.maximum)
+    kept = gram == sliding(np.concatenate([edge, least, edge]), width, np.maximum)
     # One word over and over: both ends and now and then between is enough.
     kept[1:] &= (gram[1:] != gram[:-1]) | (np.append(gram[2:], ~gram[-1]) != gram[1:]) | (np.arange(1, n) % width == 0)
     at = np.flatnonzero(kept)

@@ -6,6 +6,9 @@ counts as an empty one.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -21,6 +24,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def lower_case(text: Column) -> Column:
+    """``text`` with A-Z in lower case and all else as it is."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def folded(texts: pa.Array) -> pa.Array:
     """``texts`` with A-Z in lower case and nulls as empty texts."""
     return pc.fill_null(pc.ascii_lower(texts), "")
@@ -37,3 +45,12 @@ def unused(df: DataFrame, name: str) -> str:
 def extended(df: DataFrame, name: str, kind: DataType) -> StructType:
     """The schema of ``df`` with one more column."""
     return StructType([*df.schema.fields, StructField(name, kind)])
+
+
+def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+    """``pick`` (minimum or maximum) over each window of ``width`` values."""
+    size = 1
+    while 2 * size <= width:
+        values, size = pick(values[:-size], values[size:]), 2 * size
+    rest = width - size
+    return pick(values[:len(values) - rest], values[rest:]) if rest else values
