@@ -5,23 +5,25 @@ word shorter that begin and end it. There are nearly as many edges as words, far
 too many to shuffle, so they are compacted first. Each edge takes the least hash
 of its word groups as its anchor, and neighbouring edges with one anchor form a
 path. Equal edges have equal anchors, so two copies of a passage break into the
-same paths, save at their ends. Then Spark settles, over all documents:
-
-1. which document holds each distinct path first. In any other document all edges
-   of the path are repeats;
-2. which anchors have one path only. Nothing branches off there, so all edges are
-   new where the path is first. Other first paths come apart into single edges;
-3. which document holds each of those edges first.
-
-Documents are told only what they hold first, so a passage that a third of them
-share is as much work as any other and no task gathers its copies. Paths and
-edges count as equal by a 128-bit digest of the words found at their place in the
-text, not by the hashes that led there.
+same paths, save at their ends. Spark then settles, over all documents:
+
+1. which anchors occur in several documents, and whether they all have the same
+   path there. If so, nothing branches off: the path stays in the first document
+   and every other one loses it whole;
+2. where paths branch, which document holds each single edge first.
+
+Each result goes back to the coordinates it came from, where the words are cut out
+of the text. Paths and edges count as equal by a digest of the words found at
+those coordinates, not by the hashes that led there.
+
+A passage that a third of all documents share has anchors with as many rows. Such
+anchors are few, as each takes a share of all rows, so they go to every task;
+only the others are joined by a shuffle.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,64 +35,122 @@ from rentalytics.llm.text import sliding
 from rentalytics.operators.lineage import cut
 
 GRAM = 8
-FACTOR, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+BASE, MIX = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
 NO_ID = -(1 << 63)
+HOT_SHARE = 10_000  # an anchor is frequent if it has over one in so many rows, so there are fewer frequent ones than that
+
+
+@lru_cache(maxsize=2)
+def _powers(base: int, bits: int) -> np.ndarray:
+    return np.cumprod(np.append(np.uint64(1), np.full((1 << bits) - 1, base, np.uint64)))
 
 
 class Words:
     """A text's words, the windows among them and the paths that the windows form."""
 
     def __init__(self, text: str | None, window: int) -> None:
-        self.all = (text or "").encode().split()  # for bytes, white space is ASCII only
+        self.body = b" ".join((text or "").encode().split())  # for bytes, white space is ASCII only
         self.window = window
-        self.body = b" ".join(self.all)
-        self.edges = max(0, len(self.all) - window + 1)
-        self.first = np.zeros(0, np.int64)
-        if not self.edges:
-            return
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, self.all), np.uint64, len(self.all))
-        n = len(hashes) - GRAM + 1
-        gram = hashes[:n].copy()
-        for k in range(1, GRAM):
-            gram = gram * FACTOR + hashes[k:k + n]
-        self.gram = (gram ^ gram >> np.uint64(32)) * MIX
-        least = sliding(self.gram, window - GRAM + 1, np.minimum)
-        self.first = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
-        self.end = np.append(self.first[1:], self.edges)
-        self.anchor = least[self.first].view(np.int64)
-        self.bounds = np.append(0, np.cumsum(np.fromiter(map(len, self.all), np.int64, len(self.all)) + 1))
+        data = np.frombuffer(self.body, np.uint8)
+        spaces = np.flatnonzero(data == 32)
+        self.start, self.stop = np.append(0, spaces + 1), np.append(spaces, len(data))
+        self.count = len(self.start) if self.body else 0
+        self.edges = max(0, self.count - window + 1)
+        if self.edges:
+            bits = max(16, len(data).bit_length())
+            self.sums = np.append(np.uint64(0), np.cumsum(data * _powers(BASE, bits)[:len(data)]))
+            self.back = _powers(pow(BASE, -1, 1 << 64), bits)
+            least = sliding(self.hashes(GRAM), window - GRAM + 1, np.minimum)
+            self.first = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
+            self.end = np.append(self.first[1:], self.edges)
+            self.anchor = least[self.first].view(np.int64)
+
+    def hashes(self, width: int) -> np.ndarray:
+        """A hash of every ``width`` words in a row."""
+        start = self.start[:self.count - width + 1]
+        found = (self.sums[self.stop[width - 1:]] - self.sums[start]) * self.back[start]
+        return (found ^ found >> np.uint64(32)) * MIX
 
     def digests(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Two numbers for each run of windows from ``first`` up to before ``end``: the digest of its words."""
-        spans = zip(self.bounds[first].tolist(), (self.bounds[end + self.window - 1] - 1).tolist())
+        spans = zip(self.start[first].tolist(), self.stop[end + self.window - 2].tolist())
         return np.frombuffer(b"".join([xxhash.xxh3_128_digest(self.body[a:b]) for a, b in spans]), np.int64).reshape(-1, 2)
 
+    def edges_of(self, anchors: list[int] | None) -> np.ndarray:
+        """The windows on paths with one of these anchors."""
+        return np.flatnonzero(np.repeat(np.isin(self.anchor, anchors or []), self.end - self.first))
+
     def repeated_here(self) -> np.ndarray:
         """Whether each window also starts earlier in this text."""
-        covering = [*range(0, self.window - GRAM, GRAM), self.window - GRAM]
-        whole = np.zeros(self.edges, np.uint64)
-        for k in covering:
-            whole = (whole ^ self.gram[k:k + self.edges]) * FACTOR
         repeated = np.ones(self.edges, bool)
-        repeated[np.unique(whole, return_index=True)[1]] = False
+        repeated[np.unique(self.hashes(self.window), return_index=True)[1]] = False
         return repeated
 
-    def sorted_paths(self, held: list[int] | None) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each path is a repeat, and whether it has to be looked at edge by edge.
+    def without(self, gone: np.ndarray) -> tuple[str, int]:
+        """The text without the windows marked true, and how many words that takes away."""
+        starts = np.cumsum(np.append(gone, np.zeros(self.window - 1, bool)))
+        stay = starts == np.append(np.zeros(self.window, np.int64), starts)[:len(starts)]
+        return b" ".join([w for w, s in zip(self.body.split(b" "), stay.tolist()) if s]).decode(), self.count - int(stay.sum())
 
-        ``held`` names the paths that this document holds first, twice if nothing branches off them.
-        """
-        times = Counter(held or ())
-        found = np.array([times[d] for d in self.digests(self.first, self.end)[:, 1].tolist()], np.int64)
-        return found == 0, found == 1
 
-    def edges_of(self, paths: np.ndarray) -> np.ndarray:
-        """The windows of the paths marked true."""
-        return np.flatnonzero(np.repeat(paths, self.end - self.first))
+def _batch(**columns: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({n: pa.array(np.concatenate([np.zeros(0, np.int64), *c])) for n, c in columns.items()})
 
 
-def _per_document(firsts: DataFrame, name: str) -> DataFrame:
-    return firsts.groupBy("doc").agg(F.collect_list("low").alias(name))
+def _shared_anchors(texts: DataFrame, window: int) -> DataFrame:
+    """Per document, the anchors of paths to remove (``repeated``) and of paths to look at edge by edge (``branching``)."""
+    def split(batches):
+        for b in batches:
+            doc, anchor, path = [], [], []
+            for d, t in zip(*(c.to_pylist() for c in b.columns)):
+                words = Words(t, window)
+                if words.edges:
+                    doc.append(np.full(len(words.first), d))
+                    anchor.append(words.anchor)
+                    path.append(words.digests(words.first, words.end)[:, 0])
+            yield _batch(doc=doc, anchor=anchor, path=path)
+
+    def visit(batches):
+        for b in batches:
+            found = [(d, np.unique(words.anchor)) for d, t in zip(*(c.to_pylist() for c in b.columns))
+                     if (words := Words(t, window)).edges]
+            yield _batch(doc=[np.full(len(a), d) for d, a in found], anchor=[a for _, a in found])
+
+    paths = texts.mapInArrow(split, "doc long, anchor long, path long").groupBy("anchor").agg(
+        F.count("*").alias("n"), F.min("doc").alias("holder"), F.min("path").alias("a"), F.max("path").alias("b"))
+    known = cut(paths.where("n > 1").select("anchor", "n", "holder", (F.col("a") != F.col("b")).alias("branches")))
+    total = known.agg(F.sum("n")).first()[0] or 0
+    frequent = known.where(F.col("n") > total / HOT_SHARE).select("anchor", F.struct("holder", "branches").alias("hot"))
+    others = known.where(F.col("n") <= total / HOT_SHARE).select(
+        F.col("anchor").alias("key"), F.lit(False).alias("settled"), F.struct("holder", "branches").alias("cold"))
+    # Rows that are settled already spread out by a key of their own, and match nothing.
+    visits = (texts.mapInArrow(visit, "doc long, anchor long").join(F.broadcast(frequent), "anchor", "left")
+              .withColumn("settled", F.col("hot").isNotNull())
+              .withColumn("key", F.when(F.col("settled"), F.xxhash64("doc", "anchor")).otherwise(F.col("anchor"))))
+    found = visits.join(others, ["key", "settled"], "left").withColumn("at", F.coalesce("hot", "cold"))
+    return cut(found.where("at.branches or at.holder < doc").groupBy("doc").agg(
+        F.collect_list(F.when(~F.col("at.branches"), F.col("anchor"))).alias("repeated"),
+        F.collect_list(F.when(F.col("at.branches"), F.col("anchor"))).alias("branching")))
+
+
+def _first_edges(texts: DataFrame, shared: DataFrame, window: int) -> DataFrame:
+    """Per document, which edges of its branching paths no earlier document has."""
+    def single(batches):
+        for b in batches:
+            doc, high, low = [], [], []
+            for d, t, branching in zip(*(c.to_pylist() for c in b.columns)):
+                words = Words(t, window)
+                at = words.edges_of(branching) if words.edges else np.zeros(0, np.int64)
+                if len(at):
+                    digests = words.digests(at, at + 1)
+                    doc.append(np.full(len(at), d))
+                    high.append(digests[:, 0])
+                    low.append(digests[:, 1])
+            yield _batch(doc=doc, high=high, low=low)
+
+    edges = texts.join(shared.where(F.size("branching") > 0), "doc").select("doc", "text", "branching").mapInArrow(
+        single, "doc long, high long, low long")
+    return cut(edges.groupBy("high", "low").agg(F.min("doc").alias("doc")).groupBy("doc").agg(F.collect_list("low").alias("held")))
 
 
 def drop_repeated_windows(docs: DataFrame, window: int = 20, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -109,62 +169,24 @@ def drop_repeated_windows(docs: DataFrame, window: int = 20, text: str = "text",
     own = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("doc"),
                       F.col(text).alias("text"))
 
-    def rows(names: list[str], doc: list[np.ndarray], *columns: list[np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *c])) for c in (doc, *columns)], names)
-
-    def split(batches):
-        for b in batches:
-            doc, anchor, high, low = [], [], [], []
-            for d, t in zip(*(c.to_pylist() for c in b.columns)):
-                words = Words(t, window)
-                if words.edges:
-                    digests = words.digests(words.first, words.end)
-                    doc.append(np.full(len(digests), d))
-                    anchor.append(words.anchor)
-                    high.append(digests[:, 0])
-                    low.append(digests[:, 1])
-            yield rows(["doc", "anchor", "high", "low"], doc, anchor, high, low)
-
-    def branch(batches):
-        for b in batches:
-            doc, high, low = [], [], []
-            for d, t, held in zip(*(c.to_pylist() for c in b.columns)):
-                words = Words(t, window)
-                if words.edges:
-                    at = words.edges_of(words.sorted_paths(held)[1])
-                    digests = words.digests(at, at + 1)
-                    doc.append(np.full(len(at), d))
-                    high.append(digests[:, 0])
-                    low.append(digests[:, 1])
-            yield rows(["doc", "high", "low"], doc, high, low)
-
     def clean(batches):
         for b in batches:
-            texts, sizes, removed = [], [], []
-            for t, paths, edges in zip(*(c.to_pylist() for c in b.columns[1:])):
-                words = Words(t, window)
-                stay = np.ones(len(words.all), bool)
+            rows = []
+            for t, repeated, branching, held in zip(*(c.to_pylist() for c in b.columns[1:])):
+                words, left = Words(t, window), None
                 if words.edges:
-                    repeated, branching = words.sorted_paths(paths)
                     gone = words.repeated_here()
                     gone[words.edges_of(repeated)] = True
-                    at, held = words.edges_of(branching), set(edges or ())
+                    at, held = words.edges_of(branching), set(held or ())
                     gone[at] |= np.array([low not in held for low in words.digests(at, at + 1)[:, 1].tolist()], bool)
-                    starts = np.cumsum(np.append(gone, np.zeros(window - 1, bool)))
-                    stay = starts == np.append(np.zeros(window, np.int64), starts)[:len(starts)]
-                texts.append(b" ".join([w for w, s in zip(words.all, stay.tolist()) if s]).decode())
-                sizes.append(len(words.all))
-                removed.append(len(words.all) - int(stay.sum()))
+                    left = words.without(gone) if gone.any() else None
+                rows.append((*(left or (words.body.decode(), 0)), words.count))
+            texts, removed, sizes = zip(*rows) if rows else [()] * 3
             yield pa.RecordBatch.from_arrays(
                 [b.column(0), pa.array(texts, pa.string()), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64())],
                 ["doc_id", "text", "n_words", "n_removed"])
 
-    found = own.select("doc", "text").mapInArrow(split, "doc long, anchor long, high long, low long")
-    paths = found.groupBy("anchor", "high", "low").agg(F.min("doc").alias("doc"))
-    unbranched = paths.groupBy("anchor").agg(F.count("*").alias("n"), F.min("doc").alias("doc"), F.min("low").alias("low")).where("n = 1")
-    held = cut(_per_document(paths.select("doc", "low").union(unbranched.select("doc", "low")), "paths"))
-    edges = (own.select("doc", "text").join(held, "doc", "left").select("doc", "text", "paths")
-             .mapInArrow(branch, "doc long, high long, low long").groupBy("high", "low").agg(F.min("doc").alias("doc")))
-    marked = held.join(_per_document(edges, "edges"), "doc", "left")
-    return own.join(marked, "doc", "left").select("doc_id", "text", "paths", "edges").mapInArrow(
+    shared = _shared_anchors(own.select("doc", "text"), window)
+    marks = shared.join(_first_edges(own.select("doc", "text"), shared, window), "doc", "left")
+    return own.join(marks, "doc", "left").select("doc_id", "text", "repeated", "branching", "held").mapInArrow(
         clean, f"doc_id {kind}, text string, n_words long, n_removed long")
