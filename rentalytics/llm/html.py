@@ -10,6 +10,7 @@ labelled blocks tells main text from the rest.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from functools import cache
 from html import unescape
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg\b[^>]*+(?<=/)>"
     r"|<(script|style|title|textarea|noscript|template|iframe|svg|select|button)\b[^>]*+>.*?(?:</\1\b[^>]*+>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"|<[a-z/!?][^>]*+(?:>|\Z)", re.I | re.S)
@@ -31,16 +32,16 @@ CONTAINERS = frozenset("article aside body details dialog div dl fieldset figure
                        "section table ul".split())
 FURNITURE = frozenset("aside dialog fieldset footer form menu nav".split())
 #: Words in class, id and role attributes that mark page furniture.
-FURNITURE_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
-                            "cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice "
+FURNITURE_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment commentform commentlist "
+                            "comments commentthread consent cookie cookies discussion disqus footer header masthead menu modal nav navbar navigation newsletter notice "
                             "pagination popup promo related reply replies share sharing sidebar signup social sponsor "
                             "sponsored subscribe toolbar widget".split())
 #: Of these, names of places that hold articles of their own, such as comments or teasers.
-FOREIGN_NAMES = frozenset("ad ads advert advertisement comment comments disqus promo related reply replies sponsor "
-                          "sponsored".split())
+FOREIGN_NAMES = frozenset("ad ads advert advertisement comment commentform commentlist comments commentthread discussion "
+                          "disqus promo related reply replies sponsor sponsored".split())
 #: Words that go with a furniture name and still leave it one, as in ``site-footer`` or ``comments-area``.
 PLAIN_NAMES = frozenset("area article bar block body bottom box button buttons entry form global inner item items link "
-                        "links list main page panel post posts primary secondary section site slot top unit x".split()) | {""}
+                        "links list main page panel post posts primary secondary section site slot thread top unit x".split()) | {""}
 #: ``MARKED`` is outside by a name only, which an article or main element overrides.
 ARTICLE, NEITHER, OUTSIDE, MARKED = 1, 0, -1, -2
 
@@ -153,8 +154,10 @@ def _furniture_names(attributes: str) -> set[str]:
     return set().union(*(w for w in words if w <= FURNITURE_NAMES))
 
 
-def _region(tag: str, attributes: str, outer: int) -> int:
-    """The kind of region that a container opens inside one of kind ``outer``."""
+def _region(tag: str, attributes: str, outer: int, top: bool) -> int:
+    """The kind of region that a container opens inside one of kind ``outer``, or at the ``top`` of the page, before any text."""
+    if tag == "form" and outer != OUTSIDE:  # some sites wrap the whole page in a form
+        return outer if top else MARKED
     if outer == OUTSIDE or tag in FURNITURE or tag == "header" and outer != ARTICLE:
         return OUTSIDE
     if tag in ("article", "main"):
@@ -165,7 +168,7 @@ def _region(tag: str, attributes: str, outer: int) -> int:
 
 def blocks(page: str) -> list[tuple[str, int, int, float]]:
     """Text, region, words and link density of each block of the page, in order."""
-    found, stack = [], []
+    found, stack, open_ = [], [], Counter()
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -198,10 +201,13 @@ def blocks(page: str) -> list[tuple[str, int, int, float]]:
         if tag in CONTAINERS:
             in_link = False
             if not m[2]:
-                stack.append((tag, _region(tag, m[4], stack[-1][1] if stack else NEITHER)))
-            elif any(t == tag for t, _ in stack):
-                while stack.pop()[0] != tag:
-                    pass
+                stack.append((tag, _region(tag, m[4], stack[-1][1] if stack else NEITHER, not found and len(stack) == open_["body"])))
+                open_[tag] += 1
+            elif open_[tag]:
+                closed = ""
+                while closed != tag:
+                    closed = stack.pop()[0]
+                    open_[closed] -= 1
     add(page[at:])
     close()
     return found

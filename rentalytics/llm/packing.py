@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentalytics.llm.places import told_apart
 from rentalytics.llm.text import word_count
 from rentalytics.operators.lineage import cut
 
@@ -82,24 +83,25 @@ def pack_documents(docs: DataFrame, lengths: Sequence[int] = LENGTHS,
     ``length`` positions of the document from ``start``, and lies at ``offset`` in
     its sequence, of ``capacity`` positions. No position is lost or repeated.
     Documents of length 0 have no pieces, repeated rows are packed one by one,
-    and an empty table gives an empty result.
+    and an empty table gives an empty result. How the input is split into files
+    changes nothing.
     """
     longest = max(lengths)
     size = F.coalesce(F.col(length), F.lit(0)).cast("long") if length else word_count(F.col(text)) + 1
-    sized = cut(docs.select(F.col(doc_id).alias("doc_id"), size.alias("size")).where("size > 0"))
-    pieces = sized.withColumn("row", F.monotonically_increasing_id()).select(
-        "doc_id", "row", "size", F.explode(F.sequence(F.lit(0), F.expr(f"int((size - 1) div {longest})"))).alias("piece"))
+    sized = cut(told_apart(docs.select(F.col(doc_id).alias("doc_id"), size.alias("size")).where("size > 0")))
+    pieces = sized.withColumn("mark", F.xxhash64("doc_id", "size", "copy")).select(
+        "doc_id", "mark", "size", F.explode(F.sequence(F.lit(0), F.expr(f"int((size - 1) div {longest})"))).alias("piece"))
     pieces = pieces.withColumn("start", F.col("piece").cast("long") * longest).withColumn(
         "length", F.least(F.lit(longest), F.col("size") - F.col("start")))
     groups = -(-pieces.count() // group_pieces) or 1
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["length", "row", "piece"], ascending=[False, True, True])
+        pdf = pdf.sort_values(["length", "mark", "piece"], ascending=[False, True, True])
         sequence, offset, final = pack(pdf["length"].tolist(), lengths, cost)
         return pd.DataFrame({"sequence_id": [int(pdf["part"].iloc[0]) << 32 | s for s in sequence],
                              "capacity": [final[s] for s in sequence], "offset": offset, "doc_id": pdf["doc_id"].values,
                              "piece": pdf["piece"].values, "start": pdf["start"].values, "length": pdf["length"].values})
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    return pieces.withColumn("part", F.pmod(F.xxhash64("row", "piece"), F.lit(groups))).groupBy("part").applyInPandas(
+    return pieces.withColumn("part", F.pmod(F.xxhash64("mark", "piece"), F.lit(groups))).groupBy("part").applyInPandas(
         run, f"sequence_id long, capacity int, offset int, doc_id {kind}, piece int, start long, length long")

@@ -31,13 +31,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentalytics.llm.places import join_known
 from rentalytics.llm.text import sliding
 from rentalytics.operators.lineage import cut
 
 GRAM = 8
 BASE, MIX = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
 NO_ID = -(1 << 63)
-HOT_SHARE = 10_000  # an anchor is frequent if it has over one in so many rows, so there are fewer frequent ones than that
 
 
 @lru_cache(maxsize=2)
@@ -119,15 +119,7 @@ def _shared_anchors(texts: DataFrame, window: int) -> DataFrame:
     paths = texts.mapInArrow(split, "doc long, anchor long, path long").groupBy("anchor").agg(
         F.count("*").alias("n"), F.min("doc").alias("holder"), F.min("path").alias("a"), F.max("path").alias("b"))
     known = cut(paths.where("n > 1").select("anchor", "n", "holder", (F.col("a") != F.col("b")).alias("branches")))
-    total = known.agg(F.sum("n")).first()[0] or 0
-    frequent = known.where(F.col("n") > total / HOT_SHARE).select("anchor", F.struct("holder", "branches").alias("hot"))
-    others = known.where(F.col("n") <= total / HOT_SHARE).select(
-        F.col("anchor").alias("key"), F.lit(False).alias("settled"), F.struct("holder", "branches").alias("cold"))
-    # Rows that are settled already spread out by a key of their own, and match nothing.
-    visits = (texts.mapInArrow(visit, "doc long, anchor long").join(F.broadcast(frequent), "anchor", "left")
-              .withColumn("settled", F.col("hot").isNotNull())
-              .withColumn("key", F.when(F.col("settled"), F.xxhash64("doc", "anchor")).otherwise(F.col("anchor"))))
-    found = visits.join(others, ["key", "settled"], "left").withColumn("at", F.coalesce("hot", "cold"))
+    found = join_known(texts.mapInArrow(visit, "doc long, anchor long"), known, "anchor", ["doc", "anchor"])
     return cut(found.where("at.branches or at.holder < doc").groupBy("doc").agg(
         F.collect_list(F.when(~F.col("at.branches"), F.col("anchor"))).alias("repeated"),
         F.collect_list(F.when(F.col("at.branches"), F.col("anchor"))).alias("branching")))

@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
@@ -43,6 +44,7 @@ TARGET = re.compile(r"""(?<![\w$.-])(?P<var>var[ \t]++)?["']?(?P<name>[A-Za-z_$]
 TERM = re.compile(r"""(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|([^\s"'`,;+(){}\[\]<>]++))(?:[ \t]*+(\+)[ \t]*+)?""")
 CAMEL = re.compile(r"(?<=[a-z0-9])(?=[A-Z])")
 THRESHOLD = 0.5
+LARGE = 1_000_000  # characters beyond which only their proportions are kept
 
 Span = tuple[int, int]
 
@@ -53,37 +55,97 @@ def name_score(name: str) -> float:
     return max((s for part, s in SENSITIVE.items() if f"_{part}_" in plain), default=0.0)
 
 
-def literal_score(value: str) -> float:
-    """How much a literal looks like a secret: its bits of character entropy, full from 20 on; 0 for placeholders."""
-    value = TEMPLATE.sub("", value).strip()
-    if len(value) < 6 or PLACEHOLDER.match(value):
-        return 0.0
-    spread = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
-    plain_word = value.isalpha() and (value.islower() or value.istitle())
-    return min(1.0, spread * len(value) / 20) * (0.4 if plain_word else 1.0)
+class Value:
+    """What is assigned: a literal, or several joined by ``+``, described by its characters instead of its text.
 
+    A program can double a text with every line, so texts are never put together.
+    """
 
-def named_literals(text: str) -> Iterator[tuple[str, str, list[Span]]]:
-    """Each assignment's name, value and the places of the literals it is made of, constants followed."""
-    constants: dict[str, tuple[str, list[Span]]] = {}
+    __slots__ = ("chars", "size", "plain", "parts")
+
+    def __init__(self, chars: dict[str, float], plain: bool, parts: tuple[Value | Span, ...]) -> None:
+        self.size = sum(chars.values())
+        self.chars = {c: n * LARGE / self.size for c, n in chars.items()} if self.size > LARGE else chars
+        self.plain, self.parts = plain, parts
+
+    @classmethod
+    def literal(cls, text: str, span: Span) -> Value:
+        text = TEMPLATE.sub("", text).strip()
+        return cls({} if PLACEHOLDER.match(text) else Counter(text), text.isalpha() and (text.islower() or text.istitle()), (span,))
+
+    def __add__(self, other: Value) -> Value:
+        if not self.size or not other.size:
+            return Value(self.chars or other.chars, self.plain or other.plain, (self, other))
+        return Value({c: self.chars.get(c, 0) + other.chars.get(c, 0) for c in self.chars.keys() | other.chars.keys()},
+                     self.plain and other.plain, (self, other))
+
+    def score(self) -> float:
+        """How much it looks like a secret: its bits of character entropy, full from 20 on; 0 for placeholders."""
+        if self.size < 6:
+            return 0.0
+        size = sum(self.chars.values())
+        spread = -sum(n / size * math.log2(n / size) for n in self.chars.values())
+        return min(1.0, spread * size / 20) * (0.4 if self.plain else 1.0)
+
+
+def literal_score(text: str) -> float:
+    return Value.literal(text, (0, 0)).score()
+
+
+def _value_at(text: str, at: int, constants: dict[str, Value], read: dict[int, tuple[Value | None, int]]) -> tuple[Value | None, int]:
+    """The value that starts at a place and where it ends. ``read`` keeps those known, so no chain is read twice."""
+    chain = []
+    while at not in read:
+        if CALL.match(text, at) or not (term := TERM.match(text, at)):
+            read[at] = None, at
+            break
+        kind = next(k for k in (1, 2, 3) if term[k] is not None)
+        known = constants.get(term[kind]) if kind == 3 else None
+        chain.append((at, known or Value.literal(term[kind], term.span(kind))))
+        at = term.end()
+        if not term[4]:
+            read[at] = None, at
+            break
+    value, end = read[at]
+    for start, part in reversed(chain):
+        value = part + value if value else part
+        read[start] = value, end
+    return value, end
+
+
+def named_literals(text: str) -> Iterator[tuple[str, Value]]:
+    """Each assignment's name and value, constants followed."""
+    constants: dict[str, Value] = {}
+    read: dict[int, tuple[Value | None, int]] = {}
     end = 0
     for target in TARGET.finditer(text):
         if target.start() < end:
             continue
-        value, spans, at = "", [], target.end()
-        while not CALL.match(text, at) and (term := TERM.match(text, at)):
-            kind = next(k for k in (1, 2, 3) if term[k] is not None)
-            known = constants.get(term[kind]) if kind == 3 else None
-            value += known[0] if known else term[kind]
-            spans += known[1] if known else [term.span(kind)]
-            at = term.end()
-            if not term[4]:
-                break
-        if spans:
-            end = at if text[target.end():target.end() + 1] in "\"'" else end
+        value, stop = _value_at(text, target.end(), constants, read)
+        if value:
+            end = stop if text[target.end():target.end() + 1] in "\"'" else end
             for name in filter(None, (target["name"], target["type"])):  # in ``if ready: token = "..."`` the name comes last
-                constants[name] = value, spans
-                yield name, value, spans
+                constants[name] = value
+                yield name, value
+
+
+def _secret_places(text: str) -> set[Span]:
+    """Places of all literals that end up in a name that sounds secret."""
+    places: set[Span] = set()
+    seen: set[int] = set()
+    kept = []  # keeps values alive, so that no two share an identity
+    for name, value in named_literals(text):
+        if name_score(name) * value.score() >= THRESHOLD:
+            kept.append(value)
+            waiting = [value]
+            while waiting:
+                part = waiting.pop()
+                if isinstance(part, tuple):
+                    places.add(part)
+                elif id(part) not in seen:
+                    seen.add(id(part))
+                    waiting += part.parts
+    return {p for p in places if p[1] > p[0]}
 
 
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
@@ -91,11 +153,13 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    seen = {s for name, value, spans in named_literals(text) if name_score(name) * literal_score(value) >= THRESHOLD
-            for s in spans if s[1] > s[0]}
-    covered = sorted((a, b) for a, _, b in found)
-    for a, b in sorted(seen):
-        if not any(x <= a and b <= y for x, y in covered):
+    covered, reach = [], 0  # base finds in order, each with how far those up to it reach
+    for a, _, b in sorted(found):
+        reach = max(reach, b)
+        covered.append((a, reach))
+    for a, b in _secret_places(text):
+        k = bisect_right(covered, (a, len(text) + 1))
+        if not k or covered[k - 1][1] < b:
             found.append((a, 3, b))
     return sorted(found)
 

@@ -27,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentalytics.llm.places import join_known
 from rentalytics.llm.text import sliding
 from rentalytics.operators.lineage import cut
 
@@ -146,10 +147,10 @@ def repeated_passages(docs: DataFrame, passage: int = 50, text: str = "text", do
 
     own = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kept = own.mapInArrow(select, "doc long, gram long, pos int")
-    shared = (kept.groupBy("gram").agg(F.min("doc").alias("a"), F.max("doc").alias("b"), F.count("*").alias("n"))
-              .where("a <> b").select("gram", (F.col("n") > 2).alias("often")))
-    places = kept.join(shared, "gram").groupBy("doc").agg(
-        F.collect_set("pos").alias("places"), F.collect_set(F.when(F.col("often"), F.col("pos"))).alias("crowded"))
+    shared = cut(kept.groupBy("gram").agg(F.min("doc").alias("a"), F.max("doc").alias("b"), F.count("*").alias("n"))
+                 .where("a <> b").select("gram", "n", (F.col("n") > 2).alias("often")))
+    places = cut(join_known(kept, shared, "gram", ["doc", "pos"]).groupBy("doc").agg(
+        F.collect_set("pos").alias("places"), F.collect_set(F.when(F.col("at.often"), F.col("pos"))).alias("crowded")))
     texts = (own.mapInArrow(keyed, f"doc_id {kind}, text string, doc long").drop("doc_id").join(places, "doc")
              .dropDuplicates(["doc"]).select("doc", "text", "places", "crowded"))
     suffixes = texts.mapInArrow(cut_out, ROW)

@@ -28,7 +28,8 @@ class TextEncoder:
 
     Such a tokenizer never joins text across a space that stands between two
     other characters, so texts are cut there and the ids of each piece are kept.
-    Texts with a run of white space at a cut are encoded whole. New pieces are
+    Texts with a run of white space at a cut, or with one of the tokenizer's special
+    tokens, are encoded whole. New pieces are
     encoded many at a time, as one text each: a token that starts with a space
     starts a piece, as no piece holds a second space.
     """
@@ -38,7 +39,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes | None] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.starts = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -67,7 +68,7 @@ class TextEncoder:
         found = []
         for text, pieces, first in zip(texts, cuts, self._encode([pieces[0] for pieces in cuts])):
             try:
-                if len(pieces) > 1 and (not pieces[0] or pieces[0][-1].isspace()):
+                if len(pieces) > 1 and (not pieces[0] or pieces[0][-1].isspace()) or any(s in text for s in self.special):
                     raise TypeError
                 found.append(first + b"".join(map(self.known.__getitem__, pieces[1:])))
             except TypeError:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import zlib
 
 import numpy as np
@@ -84,6 +85,28 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert all(r["taken"] <= 3 * r["size"] for r in got)
 
 
+def test_mix_and_packing_ignore_how_files_are_split(spark):
+    rows = spark.range(900).select((F.col("id") % 800).alias("doc_id"), F.concat(F.lit("s"), F.col("id") % 3).alias("source"),
+                                   F.expr("repeat('w ', int(1 + id % 800 * 37 % 211))").alias("text"), F.lit("x").alias("mix_low"))
+    rows = rows.union(rows.limit(5).withColumn("doc_id", F.lit(None).cast("long")))
+    for run in (lambda d: mixing.mix_sources(d, block_rows=50), lambda d: mixing.take_mix(d, block_rows=50),
+                lambda d: packing.pack_documents(d, group_pieces=100).drop("sequence_id")):
+        one, other = (sorted(map(str, run(d).collect())) for d in (rows.coalesce(1), rows.repartition(7, "text")))
+        assert one == other and one
+
+
+def test_taken_documents_equal_the_mix(spark):
+    # Made-up documents: a third has no id, and one row is repeated.
+    rows = [(None if k % 3 == 0 else k, f"s{k % 2}", "w " * (k % 50 + 1) + str(k)) for k in range(300)] + [(1, "s1", "w w 1")] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    words = {s: sum(len(t.split()) for _, own, t in rows if own == s) for s in ("s0", "s1")}
+    targets = mixing.capped_targets(words, {"s0": 5, "s1": 2}, 3)
+    taken = mixing.take_mix(docs, block_rows=40).collect()
+    for s, target in targets.items():
+        assert abs(sum(len(r["text"].split()) for r in taken if r["source"] == s) - target) < 60
+    assert 0 < len({r["text"] for r in taken if r["doc_id"] is None}) <= 100
+
+
 def test_packing_places_every_position_once(docs):
     got = packing.pack_documents(docs, lengths=(64, 256, 1024)).collect()
     for s in {r["sequence_id"] for r in got}:
@@ -124,6 +147,28 @@ def test_secrets_hold_brackets_and_spaces():
         assert not secrets.find_secrets(f"passphrase = {value}"), value
 
 
+def test_plain_secret_patterns_match_their_definition():
+    # Made-up text from pieces of names, values and separators.
+    rng = np.random.default_rng(8)
+    pieces = ["password", "PassWd", "secret", "Token", "api_key", "apikey", "=", ":", " ", '"', "'", "aB3", "x9", "AKIA", "Q7" * 9,
+              "0f" * 13, "-", "/", "\n", "é"]
+    for _ in range(300):
+        text = "".join(rng.choice(pieces, 40))
+        want = [("assign", m.start(), m.end()) for m in re.finditer(
+            r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", text, re.I | re.A)
+            if len(m.group(2)) >= 6]
+        want += [(kind, m.start(), m.end()) for kind, pattern, least in (("access", "AKIA[A-Z0-9]+", 20), ("hex", "[0-9a-f]+", 24))
+                 for m in re.finditer(pattern, text) if m.end() - m.start() >= least]
+        assert {(secrets.KINDS[k], a, b) for a, k, b in secrets.find_secrets(text) if k < 3} == set(want)
+
+
+@pytest.mark.parametrize("text", ["a=Zx81kQpL\n" + "a=a+a\n" * 20_000, "a=b+" * 30_000, 'a="xY9"+a\n' * 20_000])
+def test_secrets_in_endless_sums(text):
+    # A made-up credential that every line makes longer; following all of them must not take longer and longer.
+    found = secrets.find_secrets(text + "\ndb_pwd=a\n")
+    assert len(found) == {"Z": 1, "b": 0, '"': 20_001}[text[2]]
+
+
 def test_main_text_leaves_furniture_out():
     page = ("<title>t</title><header><a href=/>Home</a></header><div class='cookie notice'>We use cookies on this site</div>"
             "<article><h1>A &amp; B</h1><p>One <b>tw</b>o\n three<div class=ad>Buy now</div><p>Four<section id=comments>"
@@ -132,6 +177,21 @@ def test_main_text_leaves_furniture_out():
     assert html.main_text(None) == html.main_text("") == ""
 
 
+@pytest.mark.parametrize("page", [
+    "<form><main>{}</main></form>", "<body><form action=/><div>{}</div></form>", "<svg class=logo />{}",
+    "{}<div class=commentlist><p>Nice post, thanks a lot for all of it</div>", "{}<div id=disqus_thread><p>I do not agree</div>",
+    "{}<form><p>Leave your address here and we write to you</form>"])
+def test_main_text_of_odd_pages(page):
+    assert html.main_text(page.format("<article><h1>Title</h1><p>Some words that go on</article>")) == "Title Some words that go on"
+
+
+def test_main_text_without_an_article_element():
+    # Here only words and links tell text from menus.
+    page = ("<div><a href=/>Home</a></div><div><a href=/a>News</a></div><div><h1>A title</h1><p>" + "word " * 40 + "</div><div>"
+            + "more " * 30 + "</div><div><a href=/b>Imprint</a></div>")
+    assert html.main_text(page) == ("A title " + "word " * 40 + "more " * 30).strip()
+
+
 @pytest.mark.parametrize("names", ["site has-sidebar", "elementor-widget", "post comments-open", "page widget"])
 def test_main_text_survives_wrappers_with_furniture_names(names):
     page = (f"<div class='{names}'><div class='cookie-banner'>We use cookies on this site</div><article><h1>Title</h1>"
@@ -153,7 +213,8 @@ def test_tokens_round_trip(spark, docs, scratch):
 
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         model = f.read()
-    odd = docs.union(spark.createDataFrame([(9, "a  b \n c ", "a", 0, ""), (10, " lead", "a", 0, "")], SCHEMA))
+    odd = docs.union(spark.createDataFrame([(9, "a  b \n c ", "a", 0, ""), (10, " lead", "a", 0, ""),
+                                            (11, "a<|endoftext|>b and more", "a", 0, "")], SCHEMA))
     tokens.write_tokens(odd, f"{scratch}/tokens", model, end_id=2)
     want, tokenizer = {}, Tokenizer.from_str(model)
     for r in odd.collect():
