@@ -173,13 +173,13 @@ def clean_rentals(rentals: DataFrame) -> DataFrame:
 
 def strict_day_first_date(text: Column) -> Column:
     """``dd-MM-yyyy`` text as a date: exactly that shape and a real calendar day, else null."""
-    ok = text.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$")
+    ok = text.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z")
     return F.when(ok, F.try_to_date(text, "dd-MM-yyyy"))
 
 
 def strict_day_first_time(text: Column) -> Column:
     """``dd-MM-yyyy HH:mm:ss`` (or ``dd-MM-yyyy`` for midnight) as a wall-clock timestamp, else null."""
-    pattern = r"^([0-9]{2})-([0-9]{2})-([0-9]{4})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
+    pattern = r"^([0-9]{2})-([0-9]{2})-([0-9]{4})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}))?\z"
     ok = text.rlike(pattern)
 
     def part(i: int) -> Column:

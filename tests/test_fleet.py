@@ -96,3 +96,10 @@ def test_revenue_pagerank_solves_its_equation(spark, data_dir):
     got = {r.location_id: r.rank for r in plans.location_pagerank_weighted_revenue(spark, root).collect()}
     assert sorted(got) == ids
     assert np.allclose([got[v] for v in ids], want, rtol=1e-6, atol=0)
+
+
+def test_dates_with_a_line_break_are_no_dates(spark):
+    # Made-up update times: one as it should be, one followed by a line break.
+    rows = spark.createDataFrame([("01-02-2024",), ("01-02-2024\n",)], "t string")
+    assert rows.where(quality.strict_day_first_time(rows.t).isNotNull()).count() == 1
+    assert rows.where(quality.strict_day_first_date(rows.t).isNotNull()).count() == 1
