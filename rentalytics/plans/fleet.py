@@ -8,10 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentalytics.operators import fleet, network
+from rentalytics.operators import fleet, identity, network, places
 from rentalytics.operators import quality as Q
 from rentalytics.operators.lineage import cut
-from rentalytics.plans.jobs import run_folder
+from rentalytics.plans.jobs import replace_table, run_folder
 from rentalytics.plans.quality import write_clean_rentals, write_vehicle_snapshot
 from rentalytics.sources import tables as T
 
@@ -70,3 +70,31 @@ def rental_mart_build(spark: SparkSession, root: str) -> DataFrame:
     vehicles = fleet.merge_vehicle_delivery(T.vehicles(spark, root), T.read_table(spark, root, "vehicle_updates"))
     return write_rental_mart(fleet.rental_mart(_clean(spark, root), vehicles, T.locations(spark, root)),
                              run_folder(spark, "rental-mart"))
+
+
+def _history(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.vehicle_history(T.vehicles(spark, root), T.read_table(spark, root, "vehicle_updates"))
+
+
+def vehicle_history_build(spark: SparkSession, root: str) -> DataFrame:
+    return replace_table(_history(spark, root), run_folder(spark, "vehicle-history"))
+
+
+def rental_vehicle_status(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.rental_vehicle_status(_clean(spark, root), _history(spark, root))
+
+
+def location_vehicles_out(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.vehicles_out(_clean(spark, root))
+
+
+def nearest_locations(spark: SparkSession, root: str) -> DataFrame:
+    return places.nearest_locations(T.locations(spark, root))
+
+
+def user_lifetime_survival(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.user_survival(T.rentals(spark, root))
+
+
+def user_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
+    return identity.resolve_identities(T.users(spark, root))

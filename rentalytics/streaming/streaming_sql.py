@@ -33,3 +33,12 @@ SELECT word, count(*)::BIGINT AS word_count
 FROM (SELECT unnest(string_split_regex(line, '[, ]')) AS word FROM landing_lines)
 WHERE word <> '' GROUP BY 1
 """
+
+USER_SESSIONS = """
+WITH r AS (SELECT user_id AS u, rental_start_time AS s, total_amount AS a FROM rental_transactions
+           WHERE user_id IS NOT NULL AND rental_start_time IS NOT NULL),
+o AS (SELECT *, coalesce(s > lag(s) OVER (PARTITION BY u ORDER BY s) + INTERVAL 168 HOUR, true)::INT AS opens FROM r),
+n AS (SELECT *, sum(opens) OVER (PARTITION BY u ORDER BY s) AS k FROM o)
+SELECT u AS user_id, min(s) AS session_start, max(s) AS session_end, count(*) AS rental_count,
+       (sum(a::DECIMAL(18, 2)))::DOUBLE AS revenue FROM n GROUP BY u, k
+"""

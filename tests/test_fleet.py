@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from conftest import assert_same_rows, duckdb_rows
-from rentalytics.operators import fleet, fleet_sql, quality, quality_sql
+from rentalytics.operators import fleet, fleet_sql, places, quality, quality_sql
 from rentalytics.plans import fleet as plans
 from rentalytics.sources import tables as T
 
@@ -16,6 +16,10 @@ CASES = {
     "double_bookings": (plans.vehicle_double_bookings, fleet_sql.DOUBLE_BOOKINGS),
     "relocations": (plans.vehicle_relocations, fleet_sql.RELOCATIONS),
     "retention": (plans.user_retention_cohorts, fleet_sql.RETENTION_COHORTS),
+    "vehicle_status": (plans.rental_vehicle_status, fleet_sql.VEHICLE_STATUS),
+    "vehicles_out": (plans.location_vehicles_out, fleet_sql.VEHICLES_OUT),
+    "nearest": (plans.nearest_locations, fleet_sql.NEAREST_LOCATIONS),
+    "survival": (plans.user_lifetime_survival, fleet_sql.USER_SURVIVAL),
 }
 
 
@@ -103,3 +107,39 @@ def test_dates_with_a_line_break_are_no_dates(spark):
     rows = spark.createDataFrame([("01-02-2024",), ("01-02-2024\n",)], "t string")
     assert rows.where(quality.strict_day_first_time(rows.t).isNotNull()).count() == 1
     assert rows.where(quality.strict_day_first_date(rows.t).isNotNull()).count() == 1
+
+
+def test_neighbours_across_the_date_line_and_the_poles(spark, tmp_path):
+    # Made-up places: a crowd within metres, pairs on either side of the date line and around a pole, ties, repeated and bad points.
+    rng = np.random.default_rng(6)
+    rows = [(k, 48 + float(x), 11 + float(y)) for k, (x, y) in enumerate(rng.normal(0, 1e-4, (60, 2)))]
+    rows += [(100 + k, float(x), float(y)) for k, (x, y) in enumerate(zip(rng.uniform(-90, 90, 80), rng.uniform(-180, 180, 80)))]
+    rows += [(200, 1.0, 179.999), (201, 1.0, -179.999), (202, 1.0, 180.0), (203, 1.0, -180.0), (204, 89.9, 0.0), (205, 89.9, 180.0),
+             (206, 89.9, 90.0), (207, 91.0, 0.0), (208, None, 0.0), (5, -40.0, 20.0), (5, -40.0, 20.0), (209, 48.0, 11.0), (210, 48.0, 11.0)]
+    rows = [(i, f"n{i}", "a", "c", "s", 1, lat, lon) for i, lat, lon in rows]
+    spark.createDataFrame(rows, T.SCHEMAS["locations"]).write.parquet(f"{tmp_path}/parts")
+    spark.read.parquet(f"{tmp_path}/parts").toPandas().to_parquet(f"{tmp_path}/locations.parquet")
+    for kept in (rows, rows[:4]):
+        got = places.nearest_locations(spark.createDataFrame(kept, T.SCHEMAS["locations"])).collect()
+        if kept is rows:
+            assert_same_rows(got, duckdb_rows(str(tmp_path), fleet_sql.NEAREST_LOCATIONS))
+        else:
+            assert len(got) == 12
+
+
+def test_survival_counts_active_users_fairly(spark):
+    # Made-up renters: "a" and "b" stopped after 0 and 10 days, "c" is still active after 10 days, "d" after 200.
+    days = {"a": ["2024-01-01"], "b": ["2024-01-01", "2024-01-11"], "c": ["2024-07-10", "2024-07-20"], "d": ["2024-01-02", "2024-07-20"]}
+    rows = [(u, f"{d} 10:00:00") for u, own in days.items() for d in own] + [(None, "2024-12-01 10:00:00"), ("e", None)]
+    rentals = spark.createDataFrame(rows, "user_id string, t string").selectExpr("user_id", "cast(t as timestamp_ntz) rental_start_time")
+    assert_same_rows(fleet.user_survival(rentals).collect(), [(0, 4, 1, 0.75), (10, 3, 1, 0.5)])
+    assert fleet.user_survival(rentals.limit(0)).count() == 0
+
+
+def test_last_versions_are_the_current_vehicles(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    stored, delivered = T.vehicles(spark, root), T.read_table(spark, root, "vehicle_updates")
+    history = fleet.vehicle_history(stored, delivered)
+    current = fleet.merge_vehicle_delivery(stored, delivered).drop("last_update_time", "change")
+    assert_same_rows(history.where("valid_to is null").drop("valid_from", "valid_to").collect(), current.collect())
+    assert history.count() == plans.vehicle_history_build(spark, root).count() > current.count()
