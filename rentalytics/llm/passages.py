@@ -23,8 +23,6 @@ only the others are joined by a shuffle.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -32,45 +30,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentalytics.llm.places import join_known
-from rentalytics.llm.text import sliding
+from rentalytics.llm.text import WordHashes, sliding
 from rentalytics.operators.lineage import cut
 
 GRAM = 8
-BASE, MIX = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
 NO_ID = -(1 << 63)
 
 
-@lru_cache(maxsize=2)
-def _powers(base: int, bits: int) -> np.ndarray:
-    return np.cumprod(np.append(np.uint64(1), np.full((1 << bits) - 1, base, np.uint64)))
-
-
-class Words:
+class Words(WordHashes):
     """A text's words, the windows among them and the paths that the windows form."""
 
     def __init__(self, text: str | None, window: int) -> None:
-        self.body = b" ".join((text or "").encode().split())  # for bytes, white space is ASCII only
+        super().__init__(text)
         self.window = window
-        data = np.frombuffer(self.body, np.uint8)
-        spaces = np.flatnonzero(data == 32)
-        self.start, self.stop = np.append(0, spaces + 1), np.append(spaces, len(data))
-        self.count = len(self.start) if self.body else 0
         self.edges = max(0, self.count - window + 1)
         if self.edges:
-            bits = max(16, len(data).bit_length())
-            self.sums = np.append(np.uint64(0), np.cumsum(data * _powers(BASE, bits)[:len(data)]))
-            self.back = _powers(pow(BASE, -1, 1 << 64), bits)
             least = sliding(self.hashes(GRAM), window - GRAM + 1, np.minimum)
             self.first = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
             self.end = np.append(self.first[1:], self.edges)
             self.anchor = least[self.first].view(np.int64)
 
-    def hashes(self, width: int) -> np.ndarray:
-        """A hash of every ``width`` words in a row."""
-        start = self.start[:self.count - width + 1]
-        found = (self.sums[self.stop[width - 1:]] - self.sums[start]) * self.back[start]
-        return (found ^ found >> np.uint64(32)) * MIX
-
     def digests(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Two numbers for each run of windows from ``first`` up to before ``end``: the digest of its words."""
         spans = zip(self.start[first].tolist(), self.stop[end + self.window - 2].tolist())

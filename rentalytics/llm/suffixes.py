@@ -27,31 +27,25 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentalytics.llm.places import join_known
-from rentalytics.llm.text import sliding
+from rentalytics.llm.text import WordHashes, sliding
 from rentalytics.operators.lineage import cut
 
 GRAM = 24
-FACTOR, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 ROW = "right string, left string, doc long, pos int"
 
 
-def minimisers(words: list[bytes], passage: int) -> tuple[np.ndarray, np.ndarray]:
+def minimisers(text: str | None, passage: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of the kept word groups; any ``passage`` words hold one."""
     width = passage - GRAM + 1
-    if len(words) < passage:
+    words = WordHashes(text)
+    if words.count < passage:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    h = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    n = len(h) - GRAM + 1
-    gram = np.zeros(n, np.uint64)
-    for k in range(GRAM):
-        gram = gram * FACTOR + h[k:k + n]
-    gram = (gram ^ gram >> np.uint64(32)) * MIX
+    gram = words.hashes(GRAM)
     least = sliding(gram, width, np.minimum)
     edge = np.zeros(width - 1, np.uint64)
     kept = gram == sliding(np.concatenate([edge, least, edge]), width, np.maximum)
     # One word over and over: both ends and now and then between is enough.
-    kept[1:] &= (gram[1:] != gram[:-1]) | (np.append(gram[2:], ~gram[-1]) != gram[1:]) | (np.arange(1, n) % width == 0)
+    kept[1:] &= (gram[1:] != gram[:-1]) | (np.append(gram[2:], ~gram[-1]) != gram[1:]) | (np.arange(1, len(gram)) % width == 0)
     at = np.flatnonzero(kept)
     return at, gram[at].view(np.int64)
 
@@ -96,11 +90,10 @@ def repeated_passages(docs: DataFrame, passage: int = 50, text: str = "text", do
     def select(batches):
         for b in batches:
             for doc, t in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
-                body = (t or "").encode()
-                at, gram = minimisers(body.split(), passage)
+                at, gram = minimisers(t, passage)
                 if len(at):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(at), key_of(doc, body))), pa.array(gram), pa.array(at.astype(np.int32))],
+                        [pa.array(np.full(len(at), key_of(doc, t.encode()))), pa.array(gram), pa.array(at.astype(np.int32))],
                         ["doc", "gram", "pos"])
 
     def keyed(batches):
@@ -147,10 +140,10 @@ def repeated_passages(docs: DataFrame, passage: int = 50, text: str = "text", do
 
     own = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kept = own.mapInArrow(select, "doc long, gram long, pos int")
-    shared = cut(kept.groupBy("gram").agg(F.min("doc").alias("a"), F.max("doc").alias("b"), F.count("*").alias("n"))
-                 .where("a <> b").select("gram", "n", (F.col("n") > 2).alias("often")))
-    places = cut(join_known(kept, shared, "gram", ["doc", "pos"]).groupBy("doc").agg(
-        F.collect_set("pos").alias("places"), F.collect_set(F.when(F.col("at.often"), F.col("pos"))).alias("crowded")))
+    shared = (kept.groupBy("gram").agg(F.min("doc").alias("a"), F.max("doc").alias("b"), F.count("*").alias("n"))
+              .where("a <> b").select("gram", (F.col("n") > 2).alias("often")))
+    places = kept.join(shared, "gram").groupBy("doc").agg(
+        F.collect_set("pos").alias("places"), F.collect_set(F.when(F.col("often"), F.col("pos"))).alias("crowded"))
     texts = (own.mapInArrow(keyed, f"doc_id {kind}, text string, doc long").drop("doc_id").join(places, "doc")
              .dropDuplicates(["doc"]).select("doc", "text", "places", "crowded"))
     suffixes = texts.mapInArrow(cut_out, ROW)
