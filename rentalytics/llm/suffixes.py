@@ -31,6 +31,7 @@ from rentalytics.llm.text import WordHashes, sliding
 from rentalytics.operators.lineage import cut
 
 GRAM = 24
+NONE = np.zeros(0, np.int64)
 ROW = "right string, left string, doc long, pos int"
 
 
@@ -89,12 +90,16 @@ def repeated_passages(docs: DataFrame, passage: int = 50, text: str = "text", do
 
     def select(batches):
         for b in batches:
-            for doc, t in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
-                at, gram = minimisers(t, passage)
+            doc, gram, pos = [NONE], [NONE], [NONE]
+            for d, t in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
+                at, hashes = minimisers(t, passage)
                 if len(at):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(at), key_of(doc, t.encode()))), pa.array(gram), pa.array(at.astype(np.int32))],
-                        ["doc", "gram", "pos"])
+                    doc.append(np.full(len(at), key_of(d, t.encode())))
+                    gram.append(hashes)
+                    pos.append(at)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(doc)), pa.array(np.concatenate(gram)), pa.array(np.concatenate(pos).astype(np.int32))],
+                ["doc", "gram", "pos"])
 
     def keyed(batches):
         for b in batches:
@@ -114,17 +119,19 @@ def repeated_passages(docs: DataFrame, passage: int = 50, text: str = "text", do
 
     def digests(batches):
         for b in batches:
-            for doc, t, _, places in zip(*(c.to_pylist() for c in b.columns)):
-                if not places:
-                    continue
-                words = t.encode().split()
-                body, ends = b" ".join(words), np.cumsum([len(w) + 1 for w in words])
-                at = np.unique(np.add.outer(places, np.arange(GRAM - passage, 1)))
-                at = at[(at >= 0) & (at <= len(words) - passage)]
-                bounds = zip((ends[at] - [len(words[k]) + 1 for k in at]).tolist(), (ends[at + passage - 1] - 1).tolist())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([xxhash.xxh3_128_digest(body[x:y]) for x, y in bounds], pa.binary()),
-                     pa.array(np.full(len(at), doc)), pa.array(at.astype(np.int32))], ["digest", "doc", "start"])
+            doc, start, found = [NONE], [NONE], []
+            for d, t, _, places in zip(*(c.to_pylist() for c in b.columns)):
+                if places:
+                    words = WordHashes(t)
+                    at = np.unique(np.add.outer(places, np.arange(GRAM - passage, 1)))
+                    at = at[(at >= 0) & (at <= words.count - passage)]
+                    bounds = zip(words.start[at].tolist(), words.stop[at + passage - 1].tolist())
+                    found += [xxhash.xxh3_128_digest(words.body[x:y]) for x, y in bounds]
+                    doc.append(np.full(len(at), d))
+                    start.append(at)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found, pa.binary()), pa.array(np.concatenate(doc)), pa.array(np.concatenate(start).astype(np.int32))],
+                ["digest", "doc", "start"])
 
     def compare(batches):
         part = TaskContext.get().partitionId()
