@@ -1,8 +1,7 @@
 """Approximate statistics for populations too large for exact global answers.
 
-* Distinct renters per day use mergeable HLL sketches (``hll_sketch_agg``),
-  whose partial sketches combine map-side; a day with few renters is counted
-  exactly instead, since a sketch's small-count estimates may be off by one.
+* Distinct renters per day use mergeable theta sketches (``theta_sketch_agg``),
+  whose partial sketches combine map-side and count exactly while they are small.
 * Quantiles use ``percentile_approx`` (a mergeable summary with rank error
   ``1 / accuracy``); only the bounded summary travels, never the values.
 * Spending percentiles look every user's total up in a fixed grid of
