@@ -32,8 +32,8 @@ SELECT strftime(s.c, '%Y-%m') AS cohort_month, datediff('month', s.c, a.m)::INT
 FROM a JOIN c USING (user_id) JOIN s ON s.c = c.c GROUP BY s.c, a.m, s.n
 """
 
-VEHICLE_STATUS = f"""
-WITH {_CLEAN},
+# Every version of each vehicle's record, as h.
+_HISTORY = f"""
 t AS (SELECT *, NULL::BIGINT AS record_id FROM vehicles UNION ALL BY NAME SELECT * FROM vehicle_updates),
 p AS (SELECT *, CASE WHEN regexp_full_match(last_update_timestamp, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
                       THEN try_strptime(last_update_timestamp, '%d-%m-%Y %H:%M:%S')
@@ -41,7 +41,10 @@ p AS (SELECT *, CASE WHEN regexp_full_match(last_update_timestamp, '[0-9]{{2}}-[
                       THEN try_strptime(last_update_timestamp, '%d-%m-%Y') END AS valid_from FROM t),
 best AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY vehicle_id, valid_from ORDER BY active DESC NULLS LAST,
            record_id IS NULL DESC, last_update_timestamp DESC NULLS LAST, record_id) = 1),
-h AS (SELECT *, lead(valid_from) OVER (PARTITION BY vehicle_id ORDER BY valid_from NULLS FIRST) AS valid_to FROM best)
+h AS (SELECT *, lead(valid_from) OVER (PARTITION BY vehicle_id ORDER BY valid_from NULLS FIRST) AS valid_to FROM best)"""
+
+VEHICLE_STATUS = f"""
+WITH {_CLEAN}, {_HISTORY}
 SELECT rental_id, c.vehicle_id, rental_start_time, h.vehicle_id IS NOT NULL AS record_found, valid_from AS record_time,
        h.active, h.brand, h.vehicle_type
 FROM clean c LEFT JOIN h ON c.vehicle_id = h.vehicle_id AND (valid_from IS NULL OR valid_from <= rental_start_time)
@@ -75,3 +78,17 @@ r AS (SELECT life, stopped, sum(n) OVER (ORDER BY life DESC) AS at_risk FROM g)
 SELECT life::INT AS lifetime_days, at_risk::BIGINT AS at_risk, stopped, product(1 - stopped / at_risk) OVER (ORDER BY life) AS survival
 FROM r WHERE stopped > 0
 """
+
+RENTAL_TOTALS = f"""
+WITH {_CLEAN}, {_HISTORY},
+l AS (SELECT location_id, state FROM locations QUALIFY row_number() OVER (
+        PARTITION BY location_id ORDER BY location_name NULLS LAST, city NULLS LAST, state NULLS LAST) = 1),
+m AS (SELECT strftime(rental_start_time, '%Y-%m') AS rental_month, l.state AS pickup_state, h.vehicle_type, total_amount,
+             user_id, c.vehicle_id
+      FROM clean c LEFT JOIN l ON pickup_location = location_id LEFT JOIN h ON c.vehicle_id = h.vehicle_id AND valid_to IS NULL)
+SELECT grouping(rental_month) = 0 AS by_month, grouping(pickup_state) = 0 AS by_state, grouping(vehicle_type) = 0 AS by_type,
+       rental_month, pickup_state, vehicle_type, count(*) AS rental_count,
+       sum(total_amount::DECIMAL(18, 2))::DOUBLE AS revenue, count(DISTINCT user_id) AS unique_users,
+       count(DISTINCT vehicle_id) AS unique_vehicles
+FROM m GROUP BY CUBE (rental_month, pickup_state, vehicle_type) HAVING count(*) > 0
+"""

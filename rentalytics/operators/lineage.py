@@ -7,6 +7,8 @@ every step. Checkpoints are written to the shared folder the cluster names in
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -27,3 +29,14 @@ def cut(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder and return a frame that reads it back."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a table in the checkpoint folder and return a frame that reads it back.
+
+    Unlike :func:`cut`, this computes ``df`` once and leaves behind what the planner
+    inferred about its columns, which grows with every step of a long iteration.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

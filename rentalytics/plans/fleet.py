@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentalytics.operators import fleet, identity, network, places
+from rentalytics.operators import communities, fleet, identity, network, places, sequences
 from rentalytics.operators import quality as Q
 from rentalytics.operators.lineage import cut
 from rentalytics.plans.jobs import replace_table, run_folder
@@ -98,3 +98,15 @@ def user_lifetime_survival(spark: SparkSession, root: str) -> DataFrame:
 
 def user_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
     return identity.resolve_identities(T.users(spark, root))
+
+
+def dashboard_cube_build(spark: SparkSession, root: str) -> DataFrame:
+    return replace_table(fleet.rental_totals(rental_mart_build(spark, root)), run_folder(spark, "rental-totals"))
+
+
+def location_communities(spark: SparkSession, root: str) -> DataFrame:
+    return communities.location_communities(T.rentals(spark, root))
+
+
+def frequent_pickup_sequences(spark: SparkSession, root: str) -> DataFrame:
+    return sequences.frequent_pickup_sequences(_clean(spark, root))

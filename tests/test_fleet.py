@@ -19,6 +19,7 @@ CASES = {
     "vehicle_status": (plans.rental_vehicle_status, fleet_sql.VEHICLE_STATUS),
     "vehicles_out": (plans.location_vehicles_out, fleet_sql.VEHICLES_OUT),
     "nearest": (plans.nearest_locations, fleet_sql.NEAREST_LOCATIONS),
+    "totals": (plans.dashboard_cube_build, fleet_sql.RENTAL_TOTALS),
     "survival": (plans.user_lifetime_survival, fleet_sql.USER_SURVIVAL),
 }
 
