@@ -290,14 +290,14 @@ def day_of_week_metrics(rentals: DataFrame) -> DataFrame:
 
 
 def all_metrics(rentals: DataFrame, users: DataFrame, vehicles: DataFrame,
-                locations: DataFrame) -> dict[str, DataFrame]:
-    """The seven metric tables by name."""
+                locations: DataFrame, ranked: bool = True) -> dict[str, DataFrame]:
+    """The seven metric tables by name; unless ``ranked``, users have no spending percentile and tier."""
     return {
         "location_metrics": location_metrics(rentals, locations),
         "vehicle_type_metrics": vehicle_type_metrics(rentals, vehicles),
         "brand_metrics": brand_metrics(rentals, vehicles),
         "daily_metrics": daily_metrics(rentals),
-        "user_metrics": user_metrics(rentals, users),
+        "user_metrics": (user_metrics if ranked else user_rows)(rentals, users),
         "hourly_metrics": hourly_metrics(rentals),
         "day_of_week_metrics": day_of_week_metrics(rentals),
     }

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentalytics.functions.expressions import hundredths_percent
+from rentalytics.operators.lineage import store
 
 
 def _with_bucket(counts: DataFrame, value: str, cuts: list[float]) -> DataFrame:
@@ -40,10 +41,16 @@ def value_ranks(df: DataFrame, value: str, buckets: int | None = None) -> DataFr
     Ties share the lowest rank; null ranks below every value. ``_c`` is the
     number of rows holding the value and ``_n`` the total number of rows.
     """
-    spark = df.sparkSession
+    return _ranks_of_counts(_value_counts(df, value), value, buckets)
+
+
+def _value_counts(df: DataFrame, value: str) -> DataFrame:
+    return df.groupBy(value).agg(F.count(F.lit(1)).alias("_c"))
+
+
+def _ranks_of_counts(counts: DataFrame, value: str, buckets: int | None) -> DataFrame:
     if buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_c"))
+        buckets = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     cuts: list[float] = []
     if buckets > 1:
         probs = [i / buckets for i in range(1, buckets)]
@@ -76,14 +83,16 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float], buckets: int
     Quantile q sits at position q(n - 1) of the sorted values. Each distinct
     value gets its rank range from :func:`value_ranks`, and only the (at most
     2 per q) ranks that bound a position are picked out, so no task ever holds
-    more than its share of the distinct values. Returns one float per q, or
-    None for each q when there are no values.
+    more than its share of the distinct values. The rows are read once: all
+    passes run on the stored counts of distinct values. Returns one float per
+    q, or None for each q when there are no values.
     """
     vals = df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value))).select(value)
-    ranks = value_ranks(vals, value, buckets)
-    n = ranks.select(F.max("_n")).first()[0]
+    counts = store(_value_counts(vals, value))
+    n = counts.agg(F.sum("_c")).first()[0]
     if not n:
         return [None for _ in probs]
+    ranks = _ranks_of_counts(counts, value, buckets)
     wanted = sorted({int(k) for q in probs for k in (math.floor(q * (n - 1)), math.ceil(q * (n - 1)))})
     lo = F.col("_rank") - 1
     hi = F.col("_rank") - 1 + F.col("_c")
