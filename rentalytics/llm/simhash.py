@@ -134,13 +134,15 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, max_distance: int = 2, tex
 
 def drop_near_copies(docs: DataFrame, shingle: int = 3, max_distance: int = 2, text: str = "text",
                      doc_id: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose id names their component: one document of each group.
+    """One row of ``docs`` of each group of near copies: the one with the least id.
 
-    Rows that repeat an id are one document, so a single one of them stays; rows
-    without an id cannot be named and all stay.
+    Rows are told apart by id and text, so unlike texts that share an id, or have
+    none, are documents of their own. Rows equal in both are one document. A row
+    without an id stays only if no row of its group has one.
     """
-    mark = unused(docs, "component")
-    groups = simhash_groups(docs, shingle, max_distance, text, doc_id)
-    leaders = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(mark)).distinct()
-    kept = docs.join(leaders, F.col(doc_id) == F.col(mark), "left_semi").dropDuplicates([doc_id])
-    return kept.unionByName(docs.where(F.col(doc_id).isNull()))
+    key, body = unused(docs, "document"), F.coalesce(F.col(text), F.lit(""))
+    ids = F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("id"), F.xxhash64(body).alias("high"),
+                   F.xxhash64(F.lit(shingle), body).alias("low"))
+    keyed = docs.withColumn(key, ids)
+    leaders = simhash_groups(keyed, shingle, max_distance, text, key).select(F.col("component_id").alias(key)).distinct()
+    return keyed.join(leaders, key, "left_semi").dropDuplicates([key]).drop(key)

@@ -69,6 +69,16 @@ def test_simhash_links_over_a_chain(spark, docs):
     assert kept == sorted({r["component_id"] for r in got.values()})
 
 
+def test_unlike_texts_with_one_id_or_none_are_no_near_copies(spark):
+    # Made-up rows: id 1 stands for two texts, one of which is repeated; two rows have no id, one of them a copy.
+    first, second, third = ("one two three four five six", "red green blue black white grey", "up down left right in out")
+    rows = [(1, first), (1, second), (1, second), (2, first), (None, third), (None, first), (3, None), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.drop_near_copies(docs).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(1, first), (1, second), (None, third), (3, None)} and len(kept) == 4
+    assert simhash.drop_near_copies(docs.limit(0)).columns == docs.columns
+
+
 def test_targets_reshare_what_capped_sources_leave():
     assert mixing.capped_targets({"a": 10, "b": 100, "c": 90}, {"a": 5, "b": 2, "c": 1}, 3) == pytest.approx(
         {"a": 30, "b": 340 / 3, "c": 170 / 3})
