@@ -2,9 +2,9 @@
 
 Two records match if two of three things agree: name (up to two typing errors),
 phone number and driving licence. Every match therefore shares a phone number or
-a licence, so only records that do are ever compared. Among those, names two
-errors apart have a common text once up to two characters are left out of each;
-joining on these texts finds them without comparing all names of a shared number.
+a licence, so only records that do are ever compared. A number shared by few names
+has them compared with each other. Where many share one, names two errors apart are
+found by the text they have in common once up to two characters are left out of each.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rentalytics.operators.components import connected_components
 
 ERRORS = 2
+FEW_NAMES = 200  # comparing so many with each other is no more work than joining the shortened texts of each
 SPACE = " \t\n\r\f\v"
 
 
@@ -32,6 +33,26 @@ def _shortened(texts: Column) -> Column:
     return F.array_distinct(F.concat(texts, F.flatten(F.transform(texts, shorter))))
 
 
+def similar_names(names: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` between the rows of ``(shared, name, user_id)`` that share a number and have similar names."""
+    sizes = names.groupBy("shared").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    several = names.join(sizes, "shared")
+    texts = F.array("name")
+    for _ in range(ERRORS):
+        texts = _shortened(texts)
+
+    def compared(rows: DataFrame, *keys: str) -> DataFrame:
+        # Merged, not broadcast: the planner does not know how far the shortened texts outgrow the names.
+        a, b = rows.alias("a"), rows.alias("b").hint("merge")
+        pairs = a.join(b, [F.col(f"a.{k}") == F.col(f"b.{k}") for k in keys] + [F.col("a.name") < F.col("b.name")])
+        return pairs.where((F.abs(F.length("a.name") - F.length("b.name")) <= ERRORS)
+                           & (F.levenshtein("a.name", "b.name", ERRORS) >= 0)).select(
+            F.col("a.user_id").alias("a"), F.col("b.user_id").alias("b"))
+
+    return compared(several.where(F.col("n") <= FEW_NAMES), "shared").union(
+        compared(several.where(F.col("n") > FEW_NAMES).withColumn("core", F.explode(texts)), "shared", "core"))
+
+
 def resolve_identities(users: DataFrame) -> DataFrame:
     """One row per user_id: person_id, the smallest id of the person's accounts, and account_count.
 
@@ -52,16 +73,7 @@ def resolve_identities(users: DataFrame) -> DataFrame:
 
     named = records.select("user_id", "name", F.explode(F.array("phone", "licence")).alias("shared")).dropna()
     names = named.groupBy("shared", "name").agg(F.min("user_id").alias("user_id"))
-    several = names.groupBy("shared").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shared")
-    texts = F.array("name")
-    for _ in range(ERRORS):
-        texts = _shortened(texts)
-    cores = names.join(several, "shared").withColumn("core", F.explode(texts))
-    a, b = cores.alias("a"), cores.alias("b")
-    close = (F.col("a.name") < F.col("b.name")) & (F.levenshtein("a.name", "b.name", ERRORS) >= 0)
-    similar = a.join(b, (F.col("a.shared") == F.col("b.shared")) & (F.col("a.core") == F.col("b.core")) & close).select(
-        F.col("a.user_id").alias("a"), F.col("b.user_id").alias("b"))
-    roots = connected_components(same(records, "phone", "licence").union(same(named, "shared", "name")).union(similar))
+    roots = connected_components(same(records, "phone", "licence").union(same(named, "shared", "name")).union(similar_names(names)))
     people = records.select("user_id").distinct().join(roots, F.col("user_id") == F.col("node"), "left").select(
         "user_id", F.coalesce("root", "user_id").alias("person_id"))
     return people.join(people.groupBy("person_id").agg(F.count(F.lit(1)).alias("account_count")), "person_id").select(

@@ -9,6 +9,7 @@ from collections import Counter
 
 import pytest
 
+from rentalytics.operators import identity
 from rentalytics.operators.identity import resolve_identities
 from rentalytics.sources import tables as T
 
@@ -64,3 +65,20 @@ def test_people_behind_typing_errors(spark):
     got = resolve_identities(spark.createDataFrame(rows, "user_id string, first_name string, last_name string, phone_number string, "
                                                          "driver_license_number string").repartition(4))
     assert {tuple(r) for r in got.collect()} == _all_pairs(rows)
+
+
+def test_a_number_shared_by_many_names(spark, monkeypatch):
+    # Made-up accounts with one placeholder number, more than are compared directly, and names an error or two apart.
+    rng = random.Random(5)
+    rows = [(f"{k:03d}", "".join(rng.choices("ab", k=6)), "Lee", "999 555 0001", None) for k in range(60)]
+    users = spark.createDataFrame(rows, "user_id string, first_name string, last_name string, phone_number string, driver_license_number string")
+    monkeypatch.setattr(identity, "FEW_NAMES", 9)
+    assert {tuple(r) for r in identity.resolve_identities(users).collect()} == _all_pairs(rows)
+
+
+def test_shortened_names_are_never_broadcast(spark):
+    names = spark.createDataFrame([("phone 1", "ann lee", "1"), ("phone 1", "anne lee", "2")], "shared string, name string, user_id string")
+    links = identity.similar_names(names)
+    assert [tuple(r) for r in links.collect()] == [("1", "2")]
+    joins = [line for line in links._jdf.queryExecution().sparkPlan().toString().splitlines() if "levenshtein" in line]
+    assert len(joins) == 2 and all("SortMergeJoin" in line for line in joins)
