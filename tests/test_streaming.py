@@ -111,3 +111,16 @@ def test_ingest_restart_processes_each_line_once(spark, scratch):
     bad = sorted((r["file_name"], r["line_no"], r["reason"])
                  for r in spark.read.parquet(f"{run}/quarantine").collect())
     assert bad == [("raw/a.csv", 3, "bad_time"), ("raw/b.csv", 3, "negative_amount")]
+
+
+def test_a_long_backlog_takes_few_triggers(spark, scratch):
+    run = os.path.join(scratch, f"stream-{uuid.uuid4().hex}")
+    data = _rentals(spark, 0, 88).repartition(45)
+    data.write.parquet(f"{run}/in")
+    data.coalesce(3).write.parquet(f"{run}/short")
+    assert R.files_per_trigger(spark, f"{run}/short") == 1
+    assert R.files_per_trigger(spark, f"{run}/in") == 3
+    stream = spark.readStream.schema(T.RENTALS_SCHEMA).option("maxFilesPerTrigger", 3).parquet(f"{run}/in")
+    got = R.run_to_completion(spark, A.daily_revenue(stream), ["rental_date"], f"{run}/changelog", f"{run}/checkpoint")
+    assert_same_rows(got.collect(), A.daily_revenue(data).collect())
+    assert 15 <= len([name for name in os.listdir(f"{run}/changelog") if name.startswith("batch_id=")]) <= 20
