@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentalytics.operators.lineage import cut
+from rentalytics.operators.lineage import cut, store
 
 USERS_PER_FOLLOWER = 20
 
@@ -16,34 +16,40 @@ def frequent_pickup_sequences(clean: DataFrame, one_in: int = USERS_PER_FOLLOWER
     """``sequence, user_count, support`` of every sequence that at least one in ``one_in`` users follows.
 
     A user follows a sequence if they picked up vehicles at its locations in that
-    order, with any pickups between. Sequences grow by one location at a time. Each
-    follower is one row with the earliest moment at which they complete the
-    sequence, and meets only the first later pickup at each location that may come
-    next. That join is keyed by user and location, so a user with very many rentals
-    is spread over tasks. A location may come next only if the sequence without its
-    first location goes on with it often enough.
+    order, with any pickups between. Sequences grow by one location at a time. A
+    follower goes on with a location if their last pickup there comes after the
+    earliest moment at which they complete the sequence, so one row for each user and
+    location is enough to count the followers of all longer sequences. Only those of
+    the frequent ones are stored, with their own earliest moment, which comes from a
+    join keyed by user and location: a user with very many rentals is spread over tasks.
+    A location may come next only if the sequence without its first location goes on
+    with it often enough.
     """
-    visits = clean.where(F.col("user_id").isNotNull() & F.col("pickup_location").isNotNull()).select(
-        "user_id", F.col("pickup_location").alias("next"), F.struct("rental_start_time", "rental_id").alias("at"))
-    followers = cut(visits.groupBy("user_id", "next").agg(F.min("at").alias("done")))
-    users = followers.select("user_id").distinct().count()
+    visits = store(clean.where(F.col("user_id").isNotNull() & F.col("pickup_location").isNotNull()).select(
+        "user_id", F.col("pickup_location").alias("next"), F.struct("rental_start_time", "rental_id").alias("at")))
+    spans = store(visits.groupBy("user_id", "next").agg(F.min("at").alias("done"), F.max("at").alias("last")))
+    users = spans.select("user_id").distinct().count()
 
     def often(rows: DataFrame) -> DataFrame:
-        return cut(rows.groupBy("sequence").agg(F.count(F.lit(1)).alias("user_count"))
+        """The frequent of the sequences ``sequence`` and then ``next``."""
+        return cut(rows.groupBy("sequence", "next").agg(F.count(F.lit(1)).alias("user_count"))
                    .where(F.col("user_count") * one_in >= users))
 
-    followers = followers.select("user_id", F.array("next").alias("sequence"), "done")
-    found = [often(followers)]
-    places = found[0].select(F.col("sequence")[0].alias("next"))
-    before = F.lag("at").over(Window.partitionBy("user_id", "next").orderBy("at"))
-    visits = cut(visits.join(places, "next", "left_semi").withColumn("before", before))
-    first_after = (F.col("at") > F.col("done")) & (F.col("before").isNull() | (F.col("before") <= F.col("done")))
+    found = [often(spans.select(F.array().cast("array<bigint>").alias("sequence"), "next"))]
+    places = F.broadcast(found[0].select("next"))
+    spans = spans.join(places, "next", "left_semi")
+    last = spans.select("user_id", "next", "last")
+    followers = spans.select("user_id", F.array("next").alias("sequence"), "done")
+    whole = F.concat("sequence", F.array("next"))
     while not found[-1].isEmpty():
-        known = found[-1].select("sequence", F.expr("slice(sequence, 2, size(sequence) - 1)").alias("rest"))
-        going_on = found[-1].select(F.expr("slice(sequence, 1, size(sequence) - 1)").alias("rest"),
-                                    F.element_at("sequence", -1).alias("next"))
-        steps = known.join(going_on, "rest").drop("rest")
-        followers = cut(followers.join(steps, "sequence").join(visits, ["user_id", "next"]).where(first_after).select(
-            "user_id", F.concat("sequence", F.array("next")).alias("sequence"), F.col("at").alias("done")))
-        found.append(often(followers))
-    return reduce(DataFrame.union, found).withColumn("support", F.col("user_count") / F.lit(users))
+        known = found[-1].select(whole.alias("sequence")).withColumn("rest", F.expr("slice(sequence, 2, size(sequence) - 1)"))
+        steps = known.join(found[-1].select(F.col("sequence").alias("rest"), "next"), "rest").drop("rest")
+        # Frequent sequences are few, whatever the number of users, so steps are sent to the followers.
+        going_on = followers.join(last, "user_id").where(F.col("last") > F.col("done"))
+        found.append(often(going_on.join(F.broadcast(steps), ["sequence", "next"])))
+        followers = store(
+            going_on.join(F.broadcast(found[-1].select("sequence", "next")), ["sequence", "next"]).drop("last")
+            .join(visits, ["user_id", "next"]).where(F.col("at") > F.col("done"))
+            .groupBy("user_id", "next", "sequence").agg(F.min("at").alias("done")).select("user_id", whole.alias("sequence"), "done"))
+    return reduce(DataFrame.union, found).select(
+        whole.alias("sequence"), "user_count", (F.col("user_count") / F.lit(users)).alias("support"))

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from conftest import duckdb_rows
+from rentalytics.operators import sequences
 from rentalytics.operators.communities import location_communities
 from rentalytics.operators.sequences import frequent_pickup_sequences
 from rentalytics.plans import fleet as plans
@@ -107,3 +108,21 @@ def test_planted_areas_are_found_whatever_the_row_order(spark):
         assert dict(map(tuple, location_communities(spark.createDataFrame(order, schema)).collect())) == want
     assert location_communities(spark.createDataFrame([], schema)).count() == 0
     assert location_communities(spark.createDataFrame(rows[-5:], schema)).count() == 2
+
+
+def test_only_followers_of_frequent_sequences_are_stored(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    # Made-up users who all visit the same twelve places, each in an order of their own.
+    histories = {f"u{k:02}": [(h, int(p)) for h, p in enumerate(rng.permutation(12))] for k in range(20)}
+    sizes = []
+
+    def counted(keep):
+        def kept(rows):
+            sizes.append(keep(rows).count())
+            return keep(rows)
+        return kept
+
+    for name in ("cut", "store"):
+        monkeypatch.setattr(sequences, name, counted(getattr(sequences, name)))
+    assert frequent_pickup_sequences(pickups(spark, histories), 1).count() == 12
+    assert max(sizes) == 12 * 20
