@@ -59,3 +59,13 @@ def test_workflow_marks_every_table_queryable(spark, data_dir, scratch):
                                   f"t_{uuid.uuid4().hex[:8]}").collect()
     assert len(rows) == 7 and all(r["queryable"] for r in rows)
     assert {r["output_group"] for r in rows} == {J.VEHICLE_LOCATION_GROUP, J.USER_TRANSACTION_GROUP}
+
+
+def test_raw_zone_files_do_not_grow_with_their_table(spark, data_dir, scratch, monkeypatch):
+    zone = os.path.join(scratch, f"zone-{uuid.uuid4().hex}")
+    monkeypatch.setattr(J, "CSV_ROWS_PER_FILE", 50)
+    locations = T.locations(spark, os.path.join(data_dir, "sf0.01")).coalesce(1)
+    J.raw_zone_ingest({"locations": locations}, zone)
+    loaded = J.raw_zone_tables(spark, zone, ["locations"])["locations"]
+    assert loaded.count() == locations.count() > 50
+    assert all(r["count"] <= 50 for r in loaded.groupBy("_metadata.file_path").count().collect())
