@@ -1,7 +1,7 @@
 """Streaming ingest of landed CSV rental files.
 
-New files in the landing folder are picked up as they arrive (one file per
-micro-batch by default), split into numbered lines and validated with the
+New files in the landing folder are picked up as they arrive (file by file,
+or several at once if many wait at the start), split into numbered lines and validated with the
 same column expressions as a batch load. Each micro-batch writes its valid
 records and its quarantined lines into folders named by batch id with
 ``overwrite``, so a batch replayed after a failure rewrites, not duplicates,
@@ -16,10 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rentalytics.sources import landing as L
+from rentalytics.streaming.runner import files_per_trigger as backlog_files_per_trigger
 
 
-def landed_files_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream of ``file_name, line_no, line`` for files arriving under ``folder``."""
+def landed_files_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of ``file_name, line_no, line`` for files arriving under ``folder``.
+
+    By default the number of files in a trigger follows from those that lie there now.
+    """
+    files_per_trigger = files_per_trigger or backlog_files_per_trigger(spark, folder)
     files = (spark.readStream.format("text").option("wholetext", "true")
              .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", files_per_trigger)
              .load(folder.rstrip("/")))

@@ -124,3 +124,15 @@ def test_a_long_backlog_takes_few_triggers(spark, scratch):
     got = R.run_to_completion(spark, A.daily_revenue(stream), ["rental_date"], f"{run}/changelog", f"{run}/checkpoint")
     assert_same_rows(got.collect(), A.daily_revenue(data).collect())
     assert 15 <= len([name for name in os.listdir(f"{run}/changelog") if name.startswith("batch_id=")]) <= 20
+
+
+def test_many_waiting_files_are_ingested_in_few_triggers(spark, scratch):
+    run = os.path.join(scratch, f"ingest-{uuid.uuid4().hex}")
+    os.makedirs(f"{run}/landing/raw")
+    for k in range(41):
+        with open(f"{run}/landing/raw/{k}.csv", "w") as fh:
+            fh.write(f"header\nx{k},u,v,2024-01-01 10:00:00,2024-01-01 11:00:00,1,2,5.5\n")
+    I.start_ingest(I.landed_files_stream(spark, f"{run}/landing"), f"{run}/rentals", f"{run}/quarantine",
+                   f"{run}/checkpoint").awaitTermination()
+    assert sorted(r["rental_id"] for r in I.ingested(spark, f"{run}/rentals").collect()) == sorted(f"x{k}" for k in range(41))
+    assert len([name for name in os.listdir(f"{run}/rentals") if name.startswith("batch_id=")]) == 14
