@@ -144,3 +144,11 @@ def test_last_versions_are_the_current_vehicles(spark, data_dir):
     current = fleet.merge_vehicle_delivery(stored, delivered).drop("last_update_time", "change")
     assert_same_rows(history.where("valid_to is null").drop("valid_from", "valid_to").collect(), current.collect())
     assert history.count() == plans.vehicle_history_build(spark, root).count() > current.count()
+
+
+def test_rows_repeated_for_subtotals_are_not_shuffled(spark):
+    mart = spark.createDataFrame([("2024-01", "CA", "basic", "u", "v", 1.0)], "rental_month string, pickup_state string, "
+                                 "vehicle_type string, user_id string, vehicle_id string, total_amount double")
+    plan = fleet.rental_totals(mart)._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and ("user_id" in line or "vehicle_id" in line)]
+    assert moved and not any("grouping" in line or "by_month" in line for line in moved)
