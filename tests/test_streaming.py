@@ -70,6 +70,23 @@ def test_a_chosen_state_store_stays(spark):
         spark.conf.unset(R.STATE_STORE)
 
 
+def test_state_is_split_by_cores_not_by_shuffle_partitions(spark, scratch):
+    run = os.path.join(scratch, f"stream-{uuid.uuid4().hex}")
+    data = _rentals(spark, 0, 30)
+    data.repartition(2).write.parquet(f"{run}/in")
+    before = spark.conf.get(R.SHUFFLE_PARTITIONS)
+    cores = max(R.LEAST_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    spark.conf.set(R.SHUFFLE_PARTITIONS, 3 * cores)
+    try:
+        stream = spark.readStream.schema(T.RENTALS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{run}/in")
+        got = R.run_to_completion(spark, A.location_pickups(stream), ["pickup_location"], f"{run}/changelog", f"{run}/checkpoint")
+        assert_same_rows(got.collect(), A.location_pickups(data).collect())
+        assert spark.conf.get(R.SHUFFLE_PARTITIONS) == str(3 * cores)
+    finally:
+        spark.conf.set(R.SHUFFLE_PARTITIONS, before)
+    assert len([name for name in os.listdir(f"{run}/checkpoint/state/0") if name.isdigit()]) == cores
+
+
 STREAMS = {
     "daily": (T.rentals, A.daily_revenue, A.with_alert, "rental_date", streaming_sql.DAILY_REVENUE),
     "hourly": (T.rentals, A.hourly_totals, A.finish_hourly, "hour_of_day", streaming_sql.HOURLY),
