@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from rentalytics.operators.lineage import cut
 
 CACHED_CHUNKS = 500_000
+PIECES_PER_TEXT = 50  # the tokenizer takes more time for each word of a long text
 SPACE = "\u0120"  # how byte-level vocabularies write a space
 
 
@@ -53,7 +54,7 @@ class TextEncoder:
         """Keep the ids of pieces that follow a space; None for those next to more white space."""
         solid = [c for c in new if c and not c[0].isspace() and not c[-1].isspace()]
         self.known.update(dict.fromkeys(new))
-        groups = [solid[i:i + 2000] for i in range(0, len(solid), 2000)]
+        groups = [solid[i:i + PIECES_PER_TEXT] for i in range(0, len(solid), PIECES_PER_TEXT)]
         for group, ids in zip(groups, self._encode([" " + " ".join(g) for g in groups])):
             at = np.flatnonzero(self.starts[np.frombuffer(ids, "<u4")]) * 4
             bounds = [*at.tolist(), len(ids)]

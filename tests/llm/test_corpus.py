@@ -218,6 +218,16 @@ def test_main_text_keeps_short_blocks_beside_links():
     assert html.main_text(f"<p><a href=/>Home</a><p>{'word ' * 30}<p><a href=/b>Imprint</a>") == ("word " * 30).strip()
 
 
+def test_new_words_reach_the_tokenizer_in_short_texts(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = tokens.TextEncoder(f.read())
+    text, encode, given = " ".join(f"word{k}, {k}." for k in range(3000)), encoder._encode, []
+    want = encode([text])
+    monkeypatch.setattr(encoder, "_encode", lambda texts: given.extend(texts) or encode(texts))
+    assert encoder([text]) == want
+    assert max(len(t.split()) for t in given) <= 50
+
+
 def test_tokens_round_trip(spark, docs, scratch):
     from tokenizers import Tokenizer
 
