@@ -105,6 +105,24 @@ def test_stream_in_several_batches_matches_reference_sql(spark, data_dir, scratc
     assert_same_rows(got.collect(), duckdb_rows(root, sql))
 
 
+PARTS = {
+    "windows": (A.window_counts, A.summed_windows, streaming_sql.WINDOW_COUNTS),
+}
+
+
+@pytest.mark.parametrize("name", sorted(PARTS))
+def test_parts_add_up_over_triggers_and_a_restart_without_state(spark, data_dir, scratch, name):
+    totals, summed, sql = PARTS[name]
+    root, run = os.path.join(data_dir, "odd"), os.path.join(scratch, f"stream-{uuid.uuid4().hex}")
+    for third in T.rentals(spark, root).randomSplit([1.0, 1.0, 1.0], seed=1):
+        third.repartition(2).write.mode("append").parquet(f"{run}/in")
+        stream = spark.readStream.schema(T.RENTALS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{run}/in")
+        R.start_parts(stream, totals, f"{run}/parts", f"{run}/checkpoint").awaitTermination()
+    assert_same_rows(summed(spark.read.parquet(f"{run}/parts")).collect(), duckdb_rows(root, sql))
+    assert len([folder for folder in os.listdir(f"{run}/parts") if folder.startswith("batch_id=")]) == 6
+    assert not os.path.exists(f"{run}/checkpoint/state")
+
+
 def test_ingest_restart_processes_each_line_once(spark, scratch):
     run = os.path.join(scratch, f"ingest-{uuid.uuid4().hex}")
     os.makedirs(f"{run}/landing/raw")
