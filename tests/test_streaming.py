@@ -107,6 +107,7 @@ def test_stream_in_several_batches_matches_reference_sql(spark, data_dir, scratc
 
 PARTS = {
     "windows": (A.window_counts, A.summed_windows, streaming_sql.WINDOW_COUNTS),
+    "pickups": (A.location_pickups, lambda parts: A.finish_pickups(A.summed_pickups(parts)), streaming_sql.LOCATION_PICKUPS),
 }
 
 
