@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 
 from conftest import assert_same_rows, duckdb_rows
 from rentalytics.sources import tables as T
@@ -112,14 +114,19 @@ PARTS = {
 
 
 @pytest.mark.parametrize("name", sorted(PARTS))
-def test_parts_add_up_over_triggers_and_a_restart_without_state(spark, data_dir, scratch, name):
+def test_parts_add_up_over_triggers_and_a_restart_without_state(spark, scratch, name):
     totals, summed, sql = PARTS[name]
-    root, run = os.path.join(data_dir, "odd"), os.path.join(scratch, f"stream-{uuid.uuid4().hex}")
-    for third in T.rentals(spark, root).randomSplit([1.0, 1.0, 1.0], seed=1):
-        third.repartition(2).write.mode("append").parquet(f"{run}/in")
+    run = os.path.join(scratch, f"stream-{uuid.uuid4().hex}")
+    nulls = spark.createDataFrame([(None, "u3", "v3", None, None, None, None, None)], T.RENTALS_SCHEMA)
+    deliveries = [_rentals(spark, 0, 40), _rentals(spark, 5, 30).unionByName(nulls), _rentals(spark, 0, 20)]
+    for delivery in deliveries:
+        delivery.repartition(2).write.mode("append").parquet(f"{run}/in")
         stream = spark.readStream.schema(T.RENTALS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{run}/in")
         R.start_parts(stream, totals, f"{run}/parts", f"{run}/checkpoint").awaitTermination()
-    assert_same_rows(summed(spark.read.parquet(f"{run}/parts")).collect(), duckdb_rows(root, sql))
+    os.makedirs(f"{run}/tables")
+    rows = reduce(DataFrame.unionByName, deliveries).toPandas()
+    rows.astype({"pickup_location": "Int64", "dropoff_location": "Int64"}).to_parquet(f"{run}/tables/rental_transactions.parquet")
+    assert_same_rows(summed(spark.read.parquet(f"{run}/parts")).collect(), duckdb_rows(f"{run}/tables", sql))
     assert len([folder for folder in os.listdir(f"{run}/parts") if folder.startswith("batch_id=")]) == 6
     assert not os.path.exists(f"{run}/checkpoint/state")
 
