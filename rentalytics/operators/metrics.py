@@ -127,7 +127,12 @@ def per_vehicle_partials(rentals: DataFrame) -> DataFrame:
 
 def vehicle_type_metrics(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Per vehicle type as written: rentals, revenue, amount and duration statistics, vehicles."""
-    parts = per_vehicle_partials(rentals).join(vehicles.select("vehicle_id", "vehicle_type"), "vehicle_id")
+    return vehicle_type_totals(per_vehicle_partials(rentals), vehicles)
+
+
+def vehicle_type_totals(per_vehicle: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """The vehicle type metrics from the partials of each vehicle."""
+    parts = per_vehicle.join(vehicles.select("vehicle_id", "vehicle_type"), "vehicle_id")
     agg = parts.groupBy("vehicle_type").agg(
         F.sum("n").alias("total_rentals"),
         F.sum("amt_units").alias("_u"),
@@ -155,7 +160,12 @@ def vehicle_type_metrics(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 def brand_metrics(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Per brand as written: rentals, revenue, mean amount, distinct vehicles."""
-    parts = per_vehicle_partials(rentals).join(vehicles.select("vehicle_id", "brand"), "vehicle_id")
+    return brand_totals(per_vehicle_partials(rentals), vehicles)
+
+
+def brand_totals(per_vehicle: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """The brand metrics from the partials of each vehicle."""
+    parts = per_vehicle.join(vehicles.select("vehicle_id", "brand"), "vehicle_id")
     agg = parts.groupBy("brand").agg(
         F.sum("n").alias("total_rentals"),
         F.sum("amt_units").alias("_u"),
@@ -244,7 +254,12 @@ def user_metrics(rentals: DataFrame, users: DataFrame, rank_buckets: int | None
     rows gives one row per users row), then ranked by ``total_spent`` over all
     output rows with a distributed rank; null spend ranks lowest.
     """
-    ranked = with_percent_rank(user_rows(rentals, users), "total_spent", "spending_percentile", rank_buckets)
+    return ranked_users(user_rows(rentals, users), rank_buckets)
+
+
+def ranked_users(rows: DataFrame, rank_buckets: int | None = None) -> DataFrame:
+    """The user metrics from the rows of :func:`user_rows`, which are read several times."""
+    ranked = with_percent_rank(rows, "total_spent", "spending_percentile", rank_buckets)
     return ranked.select(
         "user_id", "total_rentals", "total_spent", "avg_rental_amount", "max_rental_amount",
         "min_rental_amount", "avg_rental_duration_hours", "total_rental_hours",
@@ -253,14 +268,22 @@ def user_metrics(rentals: DataFrame, users: DataFrame, rank_buckets: int | None
     )
 
 
-def _time_bucket_metrics(rentals: DataFrame, key) -> DataFrame:
-    agg = rentals.groupBy(key).agg(
-        F.count("rental_id").alias("total_transactions"),
-        sum_units("total_amount").alias("_u"),
-        F.count("total_amount").alias("_n"),
-    )
+def per_hour_partials(rentals: DataFrame) -> DataFrame:
+    """Rentals pre-aggregated per start weekday and hour, at most 169 rows, with their number ``rows``."""
+    return rentals.groupBy(
+        weekday_number("rental_start_time").alias("_dow"),
+        F.hour("rental_start_time").cast("int").alias("hour_of_day"),
+    ).agg(F.count("rental_id").alias("n"),
+          sum_units("total_amount").alias("amt_units"),
+          F.count("total_amount").alias("amt_n"),
+          F.count(F.lit(1)).alias("rows"))
+
+
+def _time_bucket_totals(per_hour: DataFrame, key: str) -> DataFrame:
+    agg = per_hour.groupBy(key).agg(
+        F.sum("n").alias("total_transactions"), F.sum("amt_units").alias("_u"), F.sum("amt_n").alias("_n"))
     return agg.select(
-        agg.columns[0], "total_transactions",
+        key, "total_transactions",
         units_to_double(F.col("_u")).alias("total_revenue"),
         rounded_mean(F.col("_u"), F.col("_n")).alias("avg_transaction_amount"),
     )
@@ -268,25 +291,25 @@ def _time_bucket_metrics(rentals: DataFrame, key) -> DataFrame:
 
 def hourly_metrics(rentals: DataFrame) -> DataFrame:
     """Per wall-clock start hour 0-23 with rentals: transactions, revenue, mean amount."""
-    out = _time_bucket_metrics(rentals, F.hour("rental_start_time").cast("int").alias("hour_of_day"))
-    return out.orderBy(F.col("hour_of_day").asc_nulls_first())
+    return hourly_totals(per_hour_partials(rentals))
+
+
+def hourly_totals(per_hour: DataFrame) -> DataFrame:
+    """The hourly metrics from the partials of each weekday and hour."""
+    return _time_bucket_totals(per_hour, "hour_of_day").orderBy(F.col("hour_of_day").asc_nulls_first())
 
 
 def day_of_week_metrics(rentals: DataFrame) -> DataFrame:
     """Per start weekday, named in English, Monday first; a null start forms a null row."""
-    keyed = rentals.withColumn("_dow", weekday_number("rental_start_time"))
-    agg = keyed.groupBy("_dow").agg(
-        F.count("rental_id").alias("total_transactions"),
-        sum_units("total_amount").alias("_u"),
-        F.count("total_amount").alias("_n"),
-    )
+    return day_of_week_totals(per_hour_partials(rentals))
+
+
+def day_of_week_totals(per_hour: DataFrame) -> DataFrame:
+    """The weekday metrics from the partials of each weekday and hour."""
     names = F.element_at(F.array(*[F.lit(d) for d in WEEKDAYS]), F.col("_dow"))
-    return agg.orderBy(F.col("_dow").asc_nulls_last()).select(
+    return _time_bucket_totals(per_hour, "_dow").orderBy(F.col("_dow").asc_nulls_last()).select(
         F.when(F.col("_dow").isNotNull(), names).alias("day_of_week"),
-        "total_transactions",
-        units_to_double(F.col("_u")).alias("total_revenue"),
-        rounded_mean(F.col("_u"), F.col("_n")).alias("avg_transaction_amount"),
-    )
+        "total_transactions", "total_revenue", "avg_transaction_amount")
 
 
 def all_metrics(rentals: DataFrame, users: DataFrame, vehicles: DataFrame,

@@ -69,3 +69,19 @@ def test_raw_zone_files_do_not_grow_with_their_table(spark, data_dir, scratch, m
     loaded = J.raw_zone_tables(spark, zone, ["locations"])["locations"]
     assert loaded.count() == locations.count() > 50
     assert all(r["count"] <= 50 for r in loaded.groupBy("_metadata.file_path").count().collect())
+
+
+def test_jobs_read_rentals_once_for_tables_that_share_totals(spark, data_dir, scratch):
+    t, read = T.raw_tables(spark, os.path.join(data_dir, "sf0.001")), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rentals = t["rental_transactions"]
+    n, rentals = rentals.count(), rentals.mapInArrow(counted, rentals.schema)
+    J.vehicle_location_metrics_job(rentals, t["vehicles"], t["locations"], _fresh(scratch, "read_once"))
+    assert read.value == 2 * n
+    J.user_transaction_analysis_job(rentals, t["users"], _fresh(scratch, "read_once"))
+    assert read.value == 5 * n
