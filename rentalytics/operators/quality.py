Compare rentals of one id in a single shuffle for vehicle_double_bookings

Symptom: vehicle_double_bookings shuffled 860 MB for 0.06 GB of rentals and read 10.1 million rows from a table of 2.0 million.
Evidence: Finding clean rentals shuffled all columns by row and again by rental_id. Filters pushed down differently kept the scans and shuffles of both sides of the self-join from being shared.
Fix: clean_rentals compares the smallest and largest row of each rental_id, combined before one shuffle. Rejected ids are labelled in parts of their own, which fall away when only clean rentals are wanted, so both join sides share what is left.
Effect: at 1 GB of input CPU 626 -> 433 s, shuffle 8.89 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 2.85 -> 0.57 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 2896 -> 1611 s, shuffle 53.40 -> 27.00 GB, spill 0.00 -> 0.00 GB, read 17.09 -> 3.42 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 604 -> 537 MB; with hot keys, at 1 GB of input CPU 616 -> 362 s, shuffle 8.87 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 2.84 -> 0.57 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -148,27 +148,32 @@ def metric_reconciliation(rentals: DataFrame, tables: dict[str, DataFrame],
 def clean_rentals(rentals: DataFrame) -> DataFrame:
     """Every rental record with the first reason it must be rejected, or null.
 
-    Identical rows are grouped with their multiplicity, so the result does not
-    depend on row order: of k identical rows one copy goes on to the later
-    checks and k - 1 are 'repeated_row'. An id on rows that differ anywhere is
-    'conflicting_id' on all of them.
+    The result does not depend on row order: of k identical rows one copy goes on
+    to the later checks and k - 1 are 'repeated_row'. An id on rows that differ
+    anywhere is 'conflicting_id' on all of them.
+
+    Rows of one id are identical if the smallest equals the largest. These two are
+    combined before the shuffle, however often an id occurs. Rejected ids are labelled
+    apart, so that none of that is computed if only clean rentals are asked for.
     """
     cols = RENTAL_COLUMNS
-    distinct_rows = rentals.groupBy(*cols).agg(F.count(F.lit(1)).alias("_k"))
-    versions = (distinct_rows.where(F.col("rental_id").isNotNull()).groupBy("rental_id")
-                .agg(F.count(F.lit(1)).alias("_versions")))
-    # Rows without an id match no version; joined, they would all meet in one task.
-    rows = distinct_rows.join(versions, "rental_id").unionByName(
-        distinct_rows.where(F.col("rental_id").isNull()).withColumn("_versions", F.lit(None).cast("bigint")))
-    base = (F.when(F.col("rental_id").isNull(), "missing_id")
-            .when(F.col("_versions") > 1, "conflicting_id"))
-    later = (F.when(F.col("rental_start_time").isNull() | F.col("rental_end_time").isNull(), "missing_time")
-             .when(F.col("rental_end_time") < F.col("rental_start_time"), "end_before_start")
-             .when(F.col("total_amount").isNull() | F.isnan("total_amount"), "missing_amount")
-             .when(F.col("total_amount") < 0, "negative_amount"))
-    copies = rows.select(*cols, "_versions", F.explode(F.sequence(F.lit(1), F.col("_k"))).alias("_copy"))
-    reason = F.coalesce(base, F.when(F.col("_copy") > 1, F.lit("repeated_row")), later)
-    return copies.select(*cols, reason.alias("reject_reason"))
+    # Adding zero turns -0.0 into 0.0, which it equals.
+    rows = rentals.select(*cols).withColumn("total_amount", F.col("total_amount") + F.lit(0.0))
+    known = rows.where(F.col("rental_id").isNotNull())
+    details = F.struct(*[c for c in cols if c != "rental_id"])
+    ids = known.groupBy("rental_id").agg(
+        F.count(F.lit(1)).alias("_k"), F.min(details).alias("_least"), F.max(details).alias("_most"))
+    identical = F.col("_least").eqNullSafe(F.col("_most"))
+    copies = ids.where(identical).select("rental_id", "_least.*", F.explode(F.sequence(F.lit(1), F.col("_k"))).alias("_copy"))
+    reason = (F.when(F.col("_copy") > 1, "repeated_row")
+              .when(F.col("rental_start_time").isNull() | F.col("rental_end_time").isNull(), "missing_time")
+              .when(F.col("rental_end_time") < F.col("rental_start_time"), "end_before_start")
+              .when(F.col("total_amount").isNull() | F.isnan("total_amount"), "missing_amount")
+              .when(F.col("total_amount") < 0, "negative_amount"))
+    conflicting = known.join(ids.where((F.col("_k") > 1) & ~identical).select("rental_id"), "rental_id", "left_semi")
+    return _union([rows.where(F.col("rental_id").isNull()).select(*cols, F.lit("missing_id").alias("reject_reason")),
+                   conflicting.select(*cols, F.lit("conflicting_id").alias("reject_reason")),
+                   copies.select(*cols, reason.alias("reject_reason"))])
 
 
 def strict_day_first_date(text: Column) -> Column:

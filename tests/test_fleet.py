@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import os
+from collections import Counter
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -152,3 +155,34 @@ def test_rows_repeated_for_subtotals_are_not_shuffled(spark):
     plan = fleet.rental_totals(mart)._jdf.queryExecution().executedPlan().toString()
     moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and ("user_id" in line or "vehicle_id" in line)]
     assert moved and not any("grouping" in line or "by_month" in line for line in moved)
+
+
+def test_double_bookings_read_rentals_once(spark, data_dir):
+    rentals, read = T.rentals(spark, os.path.join(data_dir, "sf0.001")), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    labelled = quality.clean_rentals(rentals.mapInArrow(counted, rentals.schema))
+    fleet.double_bookings(labelled.where("reject_reason is null").drop("reject_reason")).collect()
+    assert read.value == rentals.count()
+
+
+def test_rejected_rentals_keep_their_first_reason(spark):
+    def rental(rental_id, user_id="u", amount=1.0, hours=1):
+        start = datetime(2024, 1, 1)
+        return rental_id, user_id, None, start, hours and start + timedelta(hours=hours), 1, None, amount
+
+    # Made-up rentals with missing, repeated and conflicting values; zero equals its negative and no number equals itself.
+    rows = ([rental(None)] * 2 + [rental("twice", None)] * 2 + [rental("zero", amount=0.0), rental("zero", amount=-0.0)]
+            + [rental("nan", amount=math.nan)] * 2 + [rental("known"), rental("known", None), rental("known")]
+            + [rental("open", hours=None), rental("back", hours=-1, amount=None), rental("debt", amount=-1.0)])
+    found = quality.clean_rentals(spark.createDataFrame(rows, T.RENTALS_SCHEMA)).collect()
+    assert Counter((r.rental_id, r.reject_reason) for r in found) == {
+        (None, "missing_id"): 2, ("twice", None): 1, ("twice", "repeated_row"): 1, ("zero", None): 1,
+        ("zero", "repeated_row"): 1, ("nan", "missing_amount"): 1, ("nan", "repeated_row"): 1,
+        ("known", "conflicting_id"): 3, ("open", "missing_time"): 1, ("back", "end_before_start"): 1,
+        ("debt", "negative_amount"): 1}
+    assert {math.copysign(1, r.total_amount) for r in found if r.rental_id == "zero"} == {1}
