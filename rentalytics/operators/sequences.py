Look up later pickups only where users return in frequent_pickup_sequences

Symptom: frequent_pickup_sequences read 34.0 million rows for a table of 2.0 million rentals.
Evidence: Each longer sequence scanned and shuffled all pickups again to find when a user reaches the next location. Locations too rare for any sequence were filtered out anew each time.
Fix: A user's first pickup at the next location answers this unless they had been there before. Pickups after the first are stored once, and only returning users are joined with them. Rare locations are dropped once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1058 -> 990 s, shuffle 10.69 -> 7.16 GB, spill 0.00 -> 0.00 GB, read 8.85 -> 6.66 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 554 -> 302 MB; at 6 GB of input CPU 4705 -> 3868 s, shuffle 69.06 -> 44.44 GB, spill 0.16 -> 0.20 GB, read 58.48 -> 41.10 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 1091 -> 1208 MB; with hot keys, at 1 GB of input CPU 1521 -> 1418 s, shuffle 15.60 -> 9.78 GB, spill 0.02 -> 0.01 GB, read 13.09 -> 9.05 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 1023 -> 1040 MB.

@@ -20,14 +20,16 @@ def frequent_pickup_sequences(clean: DataFrame, one_in: int = USERS_PER_FOLLOWER
     follower goes on with a location if their last pickup there comes after the
     earliest moment at which they complete the sequence, so one row for each user and
     location is enough to count the followers of all longer sequences. Only those of
-    the frequent ones are stored, with their own earliest moment, which comes from a
-    join keyed by user and location: a user with very many rentals is spread over tasks.
+    the frequent ones are stored, with their own earliest moment. That is their first
+    pickup at the location, unless they had been there before. Only then is the moment
+    looked up among their later pickups there, in a join keyed by user and location: a
+    user with very many rentals is spread over tasks.
     A location may come next only if the sequence without its first location goes on
     with it often enough.
     """
     visits = store(clean.where(F.col("user_id").isNotNull() & F.col("pickup_location").isNotNull()).select(
         "user_id", F.col("pickup_location").alias("next"), F.struct("rental_start_time", "rental_id").alias("at")))
-    spans = store(visits.groupBy("user_id", "next").agg(F.min("at").alias("done"), F.max("at").alias("last")))
+    spans = store(visits.groupBy("user_id", "next").agg(F.min("at").alias("first"), F.max("at").alias("last")))
     users = spans.select("user_id").distinct().count()
 
     def often(rows: DataFrame) -> DataFrame:
@@ -36,20 +38,22 @@ def frequent_pickup_sequences(clean: DataFrame, one_in: int = USERS_PER_FOLLOWER
                    .where(F.col("user_count") * one_in >= users))
 
     found = [often(spans.select(F.array().cast("array<bigint>").alias("sequence"), "next"))]
-    places = F.broadcast(found[0].select("next"))
-    spans = spans.join(places, "next", "left_semi")
-    last = spans.select("user_id", "next", "last")
-    followers = spans.select("user_id", F.array("next").alias("sequence"), "done")
+    spans = store(spans.join(F.broadcast(found[0].select("next")), "next", "left_semi"))
+    returns = store(visits.join(spans.where(F.col("first") < F.col("last")), ["user_id", "next"])
+                    .where(F.col("at") > F.col("first")).select("user_id", "next", "at"))
+    followers = spans.select("user_id", F.array("next").alias("sequence"), F.col("first").alias("done"))
     whole = F.concat("sequence", F.array("next"))
     while not found[-1].isEmpty():
         known = found[-1].select(whole.alias("sequence")).withColumn("rest", F.expr("slice(sequence, 2, size(sequence) - 1)"))
         steps = known.join(found[-1].select(F.col("sequence").alias("rest"), "next"), "rest").drop("rest")
         # Frequent sequences are few, whatever the number of users, so steps are sent to the followers.
-        going_on = followers.join(last, "user_id").where(F.col("last") > F.col("done"))
+        going_on = followers.join(spans, "user_id").where(F.col("last") > F.col("done"))
         found.append(often(going_on.join(F.broadcast(steps), ["sequence", "next"])))
-        followers = store(
-            going_on.join(F.broadcast(found[-1].select("sequence", "next")), ["sequence", "next"]).drop("last")
-            .join(visits, ["user_id", "next"]).where(F.col("at") > F.col("done"))
-            .groupBy("user_id", "next", "sequence").agg(F.min("at").alias("done")).select("user_id", whole.alias("sequence"), "done"))
+        reached = store(going_on.join(F.broadcast(found[-1].select("sequence", "next")), ["sequence", "next"]).select(
+            "user_id", "next", whole.alias("sequence"), F.greatest("first", "done").alias("done"),
+            (F.col("first") <= F.col("done")).alias("came_back")))
+        later = store(reached.where("came_back").join(returns, ["user_id", "next"]).where(F.col("at") > F.col("done"))
+                      .groupBy("user_id", "next", "sequence").agg(F.min("at").alias("done")))
+        followers = reached.where("not came_back").drop("came_back").unionByName(later).drop("next")
     return reduce(DataFrame.union, found).select(
         whole.alias("sequence"), "user_count", (F.col("user_count") / F.lit(users)).alias("support"))

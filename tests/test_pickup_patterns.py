@@ -126,3 +126,22 @@ def test_only_followers_of_frequent_sequences_are_stored(spark, monkeypatch):
         monkeypatch.setattr(sequences, name, counted(getattr(sequences, name)))
     assert frequent_pickup_sequences(pickups(spark, histories), 1).count() == 12
     assert max(sizes) == 12 * 20
+
+
+def test_longer_sequences_read_no_pickups_again(spark, monkeypatch):
+    # Made-up users who all visit six places in the same order, so that sequences grow to that length.
+    histories = {f"u{k}": [(h, h) for h in range(6)] for k in range(3)}
+    sources, stored = [], []
+
+    def watched(keep):
+        def kept(rows):
+            sources.append(set(rows.inputFiles()))
+            stored.append(keep(rows))
+            return stored[-1]
+        return kept
+
+    for name in ("cut", "store"):
+        monkeypatch.setattr(sequences, name, watched(getattr(sequences, name)))
+    assert frequent_pickup_sequences(pickups(spark, histories)).count() == 2 ** 6 - 1
+    all_pickups = set(stored[0].inputFiles())
+    assert sum(not files.isdisjoint(all_pickups) for files in sources) == 2
